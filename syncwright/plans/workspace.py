@@ -57,6 +57,14 @@ class Workspace:
         pair = PAIRS[table]
         return self.table(pair.dest, pair.spec.schema)
 
+    def arrivals(self, name: str) -> str:
+        """Glob of the files that make up a table read as a stream.
+
+        New files named ``<name>*.parquet`` dropped into the folder are new
+        arrivals of that table.
+        """
+        return f"{self.root}/{name}*.parquet"
+
     def catalog(self, kind: str) -> DataFrame:
         return self.table(f"catalog_{kind}")
 

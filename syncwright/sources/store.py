@@ -95,15 +95,19 @@ def _same_files(df: DataFrame, path: str) -> bool:
     return False
 
 
-def append(df: DataFrame, path: str) -> int:
+def append(df: DataFrame, path: str, name: str | None = None) -> int:
     """Append rows to the table at ``path`` and return how many were written.
 
     The count comes from an observation on the write itself.  The rows are
     published with one folder rename, so a failed write leaves the table as
-    it was.
+    it was.  ``name`` fixes the published folder's name (it must not exist
+    yet), which lets a replayed streaming batch recognise its own append.
     """
     spark = df.sparkSession
     token = uuid.uuid4().hex[:16]
+    final = f"{path.rstrip('/')}/{name or 'append-' + token}"
+    if name is not None and exists(spark, final):
+        raise StoreError(f"{final} was already appended")
     staging = f"{path.rstrip('/')}/_staging-{token}"
     observation = Observation(f"append_{token}")
     observed = df.observe(observation, F.count(F.lit(1)).alias("rows"))
@@ -113,7 +117,7 @@ def append(df: DataFrame, path: str) -> int:
         _remove_own(spark, staging)
         raise
     rows = int(observation.get.get("rows", 0) or 0)
-    _rename(spark, staging, f"{path.rstrip('/')}/append-{token}")
+    _rename(spark, staging, final)
     return rows
 
 
@@ -164,6 +168,13 @@ def create_if_absent(spark: SparkSession, path: str, schema: T.StructType) -> bo
     return True
 
 
+def glob_exists(spark: SparkSession, pattern: str) -> bool:
+    """Whether any path matches a glob pattern."""
+    p, fs = _hpath(spark, pattern)
+    found = fs.globStatus(p)
+    return found is not None and len(found) > 0
+
+
 def table_schema(spark: SparkSession, path: str) -> T.StructType:
     """Schema stored in the table's files (used to describe an existing table)."""
     return spark.read.option("recursiveFileLookup", "true").parquet(path).schema
