@@ -110,24 +110,25 @@ def normalized_columns(df: DataFrame, columns: Sequence[str],
 
 def _content_text(df: DataFrame, columns: Sequence[str],
                   json_columns: Iterable[str] = ()) -> Column:
-    """Unambiguous text of a row: name and value pairs in name order.
+    """Unambiguous text of a row: a JSON object of canonical values by name.
 
-    Each name and each value is prefixed by its length, and a null value is
-    written as a single marker that no length prefix produces, so no two
-    different rows can give the same text.  A name the frame lacks counts as
-    a null value.
+    Names are in sorted order and null values are written out, so column
+    order does not matter, names do, and a name the frame lacks counts as a
+    null value.  JSON string escaping keeps every value's boundaries, and
+    every canonical value is evaluated once.
     """
     json_set = set(json_columns)
     types = {f.name: f.dataType for f in df.schema.fields}
-    parts = []
+    fields = []
     for name in sorted(set(columns)):
         if name in types:
             v = value_text(F.col(name), types[name], name in json_set)
         else:
             v = F.lit(None).cast("string")
-        parts.append(F.lit(f"{len(name)}:{name}"))
-        parts.append(F.coalesce(F.concat(F.length(v).cast("string"), F.lit(":"), v), F.lit("~")))
-    return F.concat(*parts) if parts else F.lit("")
+        fields.append(v.alias(name))
+    if not fields:
+        return F.lit("{}")
+    return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
 
 
 def fingerprint(df: DataFrame, columns: Sequence[str],

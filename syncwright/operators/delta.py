@@ -21,14 +21,30 @@ from ..functions.normalize import align_types, content_key, fingerprint, normali
 FP = "_content_key"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a table with fewer input splits than the session's parallelism.
+
+    Canonical forms cost CPU per row; a table read as a handful of splits
+    (a file with a single row group) would hash in a handful of tasks.  A
+    round-robin spread fixes that; tables with enough splits are left as
+    they are, so large inputs are never shuffled by it.
+    """
+    want = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < want:
+        return df.repartition(want)
+    return df
+
+
 def with_content_key(df: DataFrame, columns: Sequence[str], json_columns: Sequence[str] = (),
                      name: str = FP) -> DataFrame:
     """Add the 32-byte content digest of ``columns`` as column ``name``."""
+    df = spread(df)
     return df.withColumn(name, content_key(df, columns, json_columns))
 
 
 def distinct_keys(df: DataFrame, columns: Sequence[str], json_columns: Sequence[str] = ()) -> DataFrame:
     """The distinct content digests of a table, one narrow column."""
+    df = spread(df.select(*[c for c in columns if c in df.columns]))
     return df.select(content_key(df, columns, json_columns).alias(FP)).distinct()
 
 
@@ -87,6 +103,7 @@ def key_scan(dst: DataFrame, key: Sequence[str]) -> DataFrame:
 def row_fingerprints(df: DataFrame, columns: Sequence[str], json_columns: Sequence[str] = (),
                      keep: Sequence[str] = ()) -> DataFrame:
     """``keep`` columns and the hex content digest of every row."""
+    df = spread(df)
     return df.select(*keep, fingerprint(df, columns, json_columns).alias("fingerprint"))
 
 
@@ -142,6 +159,7 @@ def approx_distinct_row(table_name: str, df: DataFrame, columns: Sequence[str],
     relative standard deviation of 1% the estimate falls within 5% of the true
     count with overwhelming probability.
     """
+    df = spread(df)
     return df.agg(F.count(F.lit(1)).alias("rows"),
                   F.approx_count_distinct(content_key(df, columns, json_columns), rsd)
                   .alias("distinct_estimate")).select(
@@ -152,6 +170,7 @@ def approx_distinct_row(table_name: str, df: DataFrame, columns: Sequence[str],
 def duplicate_content_groups(df: DataFrame, columns: Sequence[str], id_column: str,
                              json_columns: Sequence[str] = ()) -> DataFrame:
     """Groups of two or more rows with equal content: sorted ids and group size."""
+    df = spread(df)
     keyed = df.select(F.col(id_column), content_key(df, columns, json_columns).alias(FP))
     return (keyed.groupBy(FP)
             .agg(F.sort_array(F.collect_list(id_column)).alias("ids"),
