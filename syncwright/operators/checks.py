@@ -200,3 +200,18 @@ def validation_row(table_name: str, rows: DataFrame, target: list[dict],
         "enum_violations", "fk_orphans",
         ((F.col("key_clashes") + F.col("column_violations") + F.col("enum_violations")
           + F.col("fk_orphans")) == 0).alias("passed"))
+
+
+# Reference SQL (DuckDB dialect) for the orphan check of the two member links.
+FK_ORPHANS_SQL = """
+SELECT 'audit_src' AS child_table, a.id AS child_key, 'actor_id' AS fk_column,
+       a.actor_id AS fk_value
+FROM audit_src a
+WHERE a.actor_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM member_src m WHERE m.member_id = a.actor_id)
+UNION ALL
+SELECT 'member_src', c.member_id, 'referred_by', c.referred_by
+FROM member_src c
+WHERE c.referred_by IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM member_src m WHERE m.member_id = c.referred_by)
+"""

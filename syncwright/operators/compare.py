@@ -171,3 +171,77 @@ def sync_state(tables: DataFrame) -> DataFrame:
               .when(F.col("dest_rows") < F.col("source_rows"), "Partial")
               .otherwise("More in Dest"))
     return j.withColumn("status", status)
+
+
+# Reference SQL (DuckDB dialect) for the table-level comparisons.
+_SIDES_SQL = """
+s AS (SELECT table_name, coalesce(max(live_rows), 0) AS rows FROM catalog_tables
+      WHERE side = 'source' AND table_type = 'BASE TABLE' AND table_name <> 'migration_runs'
+      GROUP BY table_name),
+t AS (SELECT table_name, coalesce(max(live_rows), 0) AS rows FROM catalog_tables
+      WHERE side = 'target' AND table_type = 'BASE TABLE' AND table_name <> 'migration_runs'
+      GROUP BY table_name)
+"""
+
+TABLE_SET_DIFF_SQL = f"""
+WITH {_SIDES_SQL}
+SELECT coalesce(s.table_name, t.table_name) AS table_name,
+       CASE WHEN s.table_name IS NOT NULL AND t.table_name IS NOT NULL THEN 'both'
+            WHEN s.table_name IS NOT NULL THEN 'source_only' ELSE 'dest_only' END AS presence
+FROM s FULL OUTER JOIN t ON s.table_name = t.table_name
+"""
+
+SYNC_STATE_SQL = f"""
+WITH {_SIDES_SQL},
+j AS (SELECT coalesce(s.table_name, t.table_name) AS table_name,
+             coalesce(s.rows, 0)::BIGINT AS source_rows, coalesce(t.rows, 0)::BIGINT AS dest_rows
+      FROM s FULL OUTER JOIN t ON s.table_name = t.table_name)
+SELECT *, CASE WHEN source_rows = dest_rows AND source_rows > 0 THEN 'Synced'
+               WHEN dest_rows = 0 THEN 'Not Migrated'
+               WHEN dest_rows < source_rows THEN 'Partial' ELSE 'More in Dest' END AS status
+FROM j
+"""
+
+MISSING_INDEXES_SQL = f"""
+WITH {_SIDES_SQL}
+SELECT DISTINCT i.table_name, i.indexname FROM catalog_indexes i
+WHERE i.side = 'source' AND NOT ends_with(i.indexname, '_pkey')
+  AND i.table_name IN (SELECT table_name FROM s) AND i.table_name IN (SELECT table_name FROM t)
+  AND NOT EXISTS (SELECT 1 FROM catalog_indexes x WHERE x.side = 'target'
+                  AND x.table_name = i.table_name AND x.indexname = i.indexname)
+"""
+
+MISSING_FOREIGN_KEYS_SQL = f"""
+WITH {_SIDES_SQL}
+SELECT DISTINCT f.table_name, f.constraint_name FROM catalog_fkeys f
+WHERE f.side = 'source'
+  AND f.table_name IN (SELECT table_name FROM s) AND f.table_name IN (SELECT table_name FROM t)
+  AND NOT EXISTS (SELECT 1 FROM catalog_fkeys x WHERE x.side = 'target'
+                  AND x.table_name = f.table_name AND x.constraint_name = f.constraint_name)
+"""
+
+COLUMN_DIFF_SQL = f"""
+WITH {_SIDES_SQL},
+shared AS (SELECT table_name FROM s INTERSECT SELECT table_name FROM t),
+sc AS (SELECT DISTINCT table_name, column_name, data_type, is_nullable FROM catalog_columns
+       WHERE side = 'source' AND table_name IN (SELECT table_name FROM shared)),
+tc AS (SELECT DISTINCT table_name, column_name, data_type, is_nullable FROM catalog_columns
+       WHERE side = 'target' AND table_name IN (SELECT table_name FROM shared)),
+j AS (SELECT coalesce(sc.table_name, tc.table_name) AS table_name,
+             coalesce(sc.column_name, tc.column_name) AS column_name,
+             sc.column_name IS NOT NULL AS in_s, tc.column_name IS NOT NULL AS in_t,
+             sc.data_type AS s_type, tc.data_type AS t_type,
+             sc.is_nullable AS s_null, tc.is_nullable AS t_null
+      FROM sc FULL OUTER JOIN tc
+        ON sc.table_name = tc.table_name AND sc.column_name = tc.column_name)
+SELECT table_name, column_name, 'missing_in_dest' AS difference,
+       NULL::VARCHAR AS source_value, NULL::VARCHAR AS dest_value FROM j WHERE NOT in_t
+UNION ALL
+SELECT table_name, column_name, 'missing_in_source', NULL, NULL FROM j WHERE NOT in_s
+UNION ALL
+SELECT table_name, column_name, 'type_mismatch', s_type, t_type FROM j
+WHERE in_s AND in_t AND s_type IS DISTINCT FROM t_type
+UNION ALL
+SELECT table_name, column_name, 'nullable_mismatch', s_null, t_null FROM j
+WHERE in_s AND in_t AND s_null IS DISTINCT FROM t_null
+"""

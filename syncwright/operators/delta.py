@@ -210,3 +210,22 @@ def row_count(table_name: str, df: DataFrame) -> DataFrame:
     """Exact row count of a table as a one-row frame."""
     return df.agg(F.count(F.lit(1)).cast("bigint").alias("row_count")).select(
         F.lit(table_name).alias("table_name"), "row_count")
+
+
+# Reference SQL (DuckDB dialect) for the key-based queries over members.
+KEY_DELTA_SQL = """
+SELECT member_id, org_code, email, display_name, country, status, referred_by, balance, attrs
+FROM member_src s
+WHERE NOT EXISTS (SELECT 1 FROM member_dst d WHERE d.member_id = s.member_id)
+"""
+
+KEY_SCAN_SQL = """
+SELECT DISTINCT member_id FROM member_dst WHERE member_id IS NOT NULL
+"""
+
+ROW_COUNTS_SQL = """
+SELECT 'audit_src' AS table_name, count(*)::BIGINT AS row_count FROM audit_src
+UNION ALL SELECT 'audit_dst', count(*)::BIGINT FROM audit_dst
+UNION ALL SELECT 'member_src', count(*)::BIGINT FROM member_src
+UNION ALL SELECT 'member_dst', count(*)::BIGINT FROM member_dst
+"""

@@ -184,3 +184,18 @@ def top_risk_tables(tables: DataFrame, columns: DataFrame, fkeys: DataFrame,
     return (r.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= per_level)
             .select(risk_name(F.col("_rank")).alias("risk_level"), F.col("rank").cast("int"),
                     "table_name", "source_rows"))
+
+
+# Reference SQL (DuckDB dialect) for the full-copy preview.
+IMPACT_FULL_SQL = """
+WITH s AS (SELECT table_name, coalesce(max(live_rows), 0) AS rows FROM catalog_tables
+           WHERE side = 'source' AND table_type = 'BASE TABLE' AND table_name <> 'migration_runs'
+           GROUP BY table_name),
+t AS (SELECT table_name, coalesce(max(live_rows), 0) AS rows FROM catalog_tables
+      WHERE side = 'target' AND table_type = 'BASE TABLE' AND table_name <> 'migration_runs'
+      GROUP BY table_name)
+SELECT s.table_name, CASE WHEN t.table_name IS NULL THEN 'create' ELSE 'recreate' END AS action,
+       s.rows::BIGINT AS rows_to_insert, coalesce(t.rows, 0)::BIGINT AS rows_to_delete,
+       (s.rows - coalesce(t.rows, 0))::BIGINT AS net_change
+FROM s LEFT JOIN t ON s.table_name = t.table_name
+"""

@@ -257,3 +257,88 @@ def ledger_scan(events: DataFrame, prefix: str = "migrated") -> DataFrame:
     """Events of every target schema whose name starts with ``prefix``."""
     return (events.where(F.col("target_schema").startswith(prefix))
             .select("id", "seq", "run_id", "table_name", "status", "target_schema"))
+
+
+# Reference SQL (DuckDB dialect, tables as views named like the workspace
+# tables) stating what the ledger queries return.  Attempts are folded by
+# their highest-seq event.
+ATTEMPTS_SQL = """
+SELECT * EXCLUDE (rn, status, completed_at, rows_migrated),
+       CASE WHEN seq = 0 THEN 'in_progress' ELSE status END AS status,
+       CASE WHEN seq = 0 THEN NULL ELSE completed_at END AS completed_at,
+       CASE WHEN seq = 0 THEN NULL ELSE rows_migrated END AS rows_migrated
+FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY seq DESC) AS rn FROM migration_runs)
+WHERE rn = 1
+"""
+
+LEDGER_RECORD_SQL = f"""
+WITH a AS ({ATTEMPTS_SQL})
+SELECT id, table_name, source_db, source_host, migration_type, started_at, completed_at,
+       rows_migrated, status, error_message, target_schema, run_id
+FROM a
+"""
+
+RUN_SUMMARY_SQL = f"""
+WITH a AS ({ATTEMPTS_SQL})
+SELECT count(*)::BIGINT AS attempts,
+       count(*) FILTER (WHERE status = 'completed')::BIGINT AS successful,
+       count(*) FILTER (WHERE status = 'failed')::BIGINT AS failed,
+       coalesce(sum(rows_migrated) FILTER (WHERE status = 'completed'), 0)::BIGINT AS rows,
+       count(DISTINCT table_name)::BIGINT AS tables,
+       count(DISTINCT source_db)::BIGINT AS sources
+FROM a
+"""
+
+RUNS_BY_TABLE_SQL = f"""
+WITH a AS ({ATTEMPTS_SQL})
+SELECT table_name, count(*)::BIGINT AS attempts,
+       count(*) FILTER (WHERE status = 'completed')::BIGINT AS successful,
+       coalesce(sum(rows_migrated) FILTER (WHERE status = 'completed'), 0)::BIGINT AS rows,
+       max(started_at) AS last_started
+FROM a GROUP BY table_name
+"""
+
+LAST_SUCCESSFUL_RUN_SQL = f"""
+WITH a AS ({ATTEMPTS_SQL}),
+r AS (SELECT *, row_number() OVER (PARTITION BY table_name, source_db
+                                   ORDER BY completed_at DESC NULLS LAST, id DESC) AS k
+      FROM a WHERE status = 'completed')
+SELECT table_name, source_db, id, completed_at, rows_migrated, source_host FROM r WHERE k = 1
+"""
+
+INCREMENTAL_ELIGIBILITY_SQL = f"""
+WITH a AS ({ATTEMPTS_SQL}),
+last AS ({LAST_SUCCESSFUL_RUN_SQL}),
+c AS (SELECT DISTINCT table_name, source_db, source_host FROM a)
+SELECT c.table_name, c.source_db, c.source_host,
+       coalesce(last.id IS NOT NULL AND last.source_host IS NOT DISTINCT FROM c.source_host,
+                false) AS eligible
+FROM c LEFT JOIN last ON c.table_name = last.table_name AND c.source_db = last.source_db
+"""
+
+FAILURE_BREAKDOWN_SQL = f"""
+WITH a AS ({ATTEMPTS_SQL})
+SELECT table_name, error_message, count(*)::BIGINT AS failures, max(completed_at) AS last_failed_at
+FROM a WHERE status = 'failed' GROUP BY table_name, error_message
+"""
+
+METRICS_HISTORY_SQL = f"""
+WITH a AS ({ATTEMPTS_SQL}),
+g AS (SELECT count(DISTINCT run_id)::BIGINT AS runs, count(*)::BIGINT AS attempts,
+             count(*) FILTER (WHERE status = 'completed')::BIGINT AS completed,
+             count(*) FILTER (WHERE status = 'failed')::BIGINT AS failed,
+             count(*) FILTER (WHERE status = 'in_progress')::BIGINT AS in_progress,
+             coalesce(sum(rows_migrated) FILTER (WHERE status = 'completed'), 0)::BIGINT AS rows
+      FROM a)
+SELECT *, CASE WHEN completed + failed = 0 THEN 0.0
+               ELSE completed::DOUBLE / (completed + failed) END AS success_rate
+FROM g
+"""
+
+RECENT_RUNS_SQL = f"""
+WITH a AS ({ATTEMPTS_SQL})
+SELECT row_number() OVER (ORDER BY started_at DESC, id DESC)::INTEGER AS position, table_name,
+       status, coalesce(rows_migrated, 0)::BIGINT AS rows,
+       coalesce(strftime(completed_at, '%Y-%m-%d %H:%M'), 'N/A') AS completed
+FROM a ORDER BY started_at DESC, id DESC LIMIT 10
+"""

@@ -108,3 +108,35 @@ def columns_from_spec(spark: SparkSession, spec: TableSpec, side: str = "source"
               "numeric_precision int, numeric_scale int, is_nullable string, "
               "column_default string")
     return spark.createDataFrame(rows, schema)
+
+
+# Reference SQL (DuckDB dialect) for the catalog lists of the source side.
+BASE_TABLE_LIST_SQL = """
+SELECT DISTINCT table_name FROM catalog_tables
+WHERE side = 'source' AND schema_name = 'public' AND table_type = 'BASE TABLE'
+  AND table_name <> 'migration_runs'
+"""
+
+COLUMN_LIST_SQL = """
+SELECT DISTINCT table_name, ordinal, column_name, data_type, is_nullable, column_default,
+       character_maximum_length, numeric_precision, numeric_scale, udt_name
+FROM catalog_columns WHERE side = 'source'
+"""
+
+PRIMARY_KEY_LIST_SQL = """
+SELECT DISTINCT table_name, key_columns FROM catalog_keys WHERE side = 'source'
+"""
+
+FOREIGN_KEY_LIST_SQL = """
+SELECT DISTINCT table_name, constraint_name, column_name, foreign_table_name, foreign_column_name
+FROM catalog_fkeys WHERE side = 'source'
+"""
+
+INDEX_LIST_SQL = """
+SELECT DISTINCT table_name, indexname, indexdef FROM catalog_indexes
+WHERE side = 'source' AND NOT ends_with(indexname, '_pkey')
+"""
+
+ENUM_LIST_SQL = """
+SELECT DISTINCT enum_name, enum_values FROM catalog_enums WHERE side = 'source'
+"""
