@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import checkpoint_dir
@@ -224,3 +224,50 @@ def chain_cycles(nodes: DataFrame, parents: DataFrame) -> DataFrame:
     state, _ = jump_pointers(nodes, parents)
     cyc = state.where(F.col("anc").isNotNull()).select(F.col("anc").alias("node")).distinct()
     return state.join(cyc, "node", "left_semi").select("node", F.col("low").alias("component"))
+
+
+def load_order(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100_000) -> DataFrame:
+    """The single parents-first load order: repeatedly the smallest (byte
+    order) unplaced node whose parents are all placed; when none is ready,
+    all remaining nodes in order.  Positions run from 1 without gaps.
+
+    Rounds place several nodes at once without changing the order: with R
+    the ready nodes and m the smallest unready node whose unplaced parents
+    all lie in R (no other node can become ready while R is placed), every
+    node of R below m is placed next, in order.  When no node of R is below
+    m, only the smallest node of R is placed.
+    """
+    e = _cut(clean_edges(nodes, edges))
+    state = _cut(nodes.select("node").distinct().withColumn("position", F.lit(None).cast("int")))
+    placed = 0
+    for _ in range(max_rounds):
+        unplaced = state.where(F.col("position").isNull()).select("node")
+        if unplaced.isEmpty():
+            break
+        open_edges = (e.join(unplaced.withColumnRenamed("node", "child"), "child", "left_semi")
+                      .join(unplaced.withColumnRenamed("node", "parent"), "parent", "left_semi"))
+        blocked = open_edges.select(F.col("child").alias("node")).distinct()
+        ready = unplaced.join(blocked, "node", "left_anti")
+        if ready.isEmpty():
+            batch = unplaced
+        else:
+            # Children whose every unplaced parent is ready could become ready.
+            waiting = (open_edges.join(ready.withColumnRenamed("node", "parent")
+                                       .withColumn("_r", F.lit(1)), "parent", "left")
+                       .groupBy("child").agg(F.count_if(F.col("_r").isNull()).alias("_left"))
+                       .where(F.col("_left") == 0).select(F.col("child").alias("node")))
+            bound = waiting.agg(F.min("node")).first()[0]
+            batch = ready if bound is None else ready.where(F.col("node") < F.lit(bound))
+            if batch.isEmpty():
+                first = ready.agg(F.min("node")).first()[0]
+                batch = ready.where(F.col("node") == F.lit(first))
+        # The window orders one round's batch, at most the nodes of the graph.
+        w = Window.orderBy("node")
+        numbered = batch.select("node", (F.row_number().over(w) + F.lit(placed)).cast("int")
+                                .alias("_new"))
+        state = _cut(state.join(numbered, "node", "left").select(
+            "node", F.coalesce("position", "_new").alias("position")))
+        placed = state.where(F.col("position").isNotNull()).count()
+    else:
+        raise GraphError("load order did not settle")
+    return state

@@ -385,6 +385,12 @@ def dependency_cycles(spark: SparkSession, root: str) -> DataFrame:
     return c.select(F.col("node").alias("table_name"), "component")
 
 
+def execution_order(spark: SparkSession, root: str) -> DataFrame:
+    """The single load order of source tables, parents first, cycle-bound last."""
+    nodes, edges = _table_graph(Workspace(spark, root))
+    return graph.load_order(nodes, edges).select(F.col("node").alias("table_name"), "position")
+
+
 def _member_graph(ws: Workspace) -> tuple[DataFrame, DataFrame]:
     m = ws.source(MEMBERS)
     nodes = m.select(F.col("member_id").alias("node")).where(F.col("node").isNotNull())

@@ -224,3 +224,30 @@ def test_table_scan_columns(spark, sf01):
     assert empty.columns == [] and empty.count() == 0
     with pytest.raises(store.StoreError):
         jobs.table_scan(spark, sf01, ["nope"])
+
+
+def _sequential_order(nodes, edges):
+    """The load order placed one node at a time, for comparison."""
+    nodes = set(nodes)
+    parents = {n: {p for c, p in edges if c == n and p in nodes} for n in nodes}
+    placed, order = set(), []
+    while len(order) < len(nodes):
+        ready = sorted(n for n in nodes - placed if parents[n] <= placed)
+        nxt = ready[:1] if ready else sorted(nodes - placed)
+        for n in nxt:
+            placed.add(n)
+            order.append(n)
+    return {n: i + 1 for i, n in enumerate(order)}
+
+
+@pytest.mark.parametrize("edges", [
+    SMALL["edges"],
+    # A node that becomes ready mid-way and sorts before other ready nodes.
+    [("b", "a"), ("c", "z"), ("y", "a")],
+    [("m", "a"), ("b", "m"), ("c", "b"), ("d", "q"), ("q", "p"), ("n", "d")],
+])
+def test_load_order_matches_sequential_placement(spark, edges):
+    names = sorted({x for e in edges for x in e if x != "missing"} | {"k"})
+    n, e = _graph(spark, names, edges)
+    got = {r["node"]: r["position"] for r in graph.load_order(n, e).collect()}
+    assert got == _sequential_order(names, edges)
