@@ -131,6 +131,12 @@ def _content_text(df: DataFrame, columns: Sequence[str],
     return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
 
 
+def content_text(df: DataFrame, columns: Sequence[str],
+                 json_columns: Iterable[str] = ()) -> Column:
+    """The canonical text a row's digest is taken of (see ``fingerprint``)."""
+    return _content_text(df, columns, json_columns)
+
+
 def fingerprint(df: DataFrame, columns: Sequence[str],
                 json_columns: Iterable[str] = ()) -> Column:
     """SHA-256 of the row's canonical content, as 64 lowercase hex digits."""
@@ -139,8 +145,13 @@ def fingerprint(df: DataFrame, columns: Sequence[str],
 
 def content_key(df: DataFrame, columns: Sequence[str],
                 json_columns: Iterable[str] = ()) -> Column:
-    """The same digest as 32 raw bytes: half the width for joins and shuffles."""
-    return F.unhex(fingerprint(df, columns, json_columns))
+    """The same digest as 32 raw bytes: half the width for joins and shuffles.
+
+    The digest is never null; saying so lets the optimizer drop the null
+    filter it would otherwise add below a join, which would hash every row
+    a second time.
+    """
+    return F.coalesce(F.unhex(fingerprint(df, columns, json_columns)), F.lit(b""))
 
 
 def align_types(df: DataFrame, like: T.StructType) -> DataFrame:

@@ -16,7 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.normalize import align_types, content_key, fingerprint, normalized_columns
+from ..functions.normalize import (align_types, content_key, content_text, fingerprint,
+                                   normalized_columns)
 
 FP = "_content_key"
 
@@ -155,13 +156,14 @@ def approx_distinct_row(table_name: str, df: DataFrame, columns: Sequence[str],
                         json_columns: Sequence[str] = (), rsd: float = 0.01) -> DataFrame:
     """Exact row count and a HyperLogLog++ estimate of distinct contents.
 
-    One pass, no shuffle beyond the final single-row merge.  With the default
-    relative standard deviation of 1% the estimate falls within 5% of the true
-    count with overwhelming probability.
+    One pass, no shuffle beyond the final single-row merge.  The sketch
+    hashes the canonical row text itself (64-bit), so no SHA-256 is taken.
+    With the default relative standard deviation of 1% the estimate falls
+    within 5% of the true count with overwhelming probability.
     """
     df = spread(df)
     return df.agg(F.count(F.lit(1)).alias("rows"),
-                  F.approx_count_distinct(content_key(df, columns, json_columns), rsd)
+                  F.approx_count_distinct(content_text(df, columns, json_columns), rsd)
                   .alias("distinct_estimate")).select(
         F.lit(table_name).alias("table_name"), F.col("rows").cast("bigint"),
         F.col("distinct_estimate").cast("bigint"))
