@@ -13,8 +13,10 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..operators import checks
 from ..operators.columns import drop_auto_columns
 from ..operators.delta import content_delta, key_delta
 from ..sources import store
@@ -195,3 +197,57 @@ def create_if_absent(spark: SparkSession, spec: TableSpec, target_path: str) ->
     schema = store.table_schema(spark, target_path)
     rows = [(i, f.name, f.dataType.simpleString()) for i, f in enumerate(schema.fields, start=1)]
     return spark.createDataFrame(rows, "ordinal int, column_name string, data_type string")
+
+
+@dataclass(frozen=True)
+class Gate:
+    """What a table must satisfy before it is written.
+
+    ``target`` is the target's column spec (catalog rows in ordinal order),
+    ``labels`` the target's enum labels by enum name, and ``foreign_keys``
+    (fk column, parent path, parent key) triples whose parents must exist.
+    """
+
+    target: list
+    labels: dict
+    foreign_keys: tuple = ()
+
+
+def gated_sync(spark: SparkSession, job: TableJob, ledger: Ledger, gate: Gate,
+               review_dir: str) -> dict:
+    """Validate a content sync and write it only when every check passes.
+
+    A table that fails is not written: it is recorded as failed in the
+    ledger, and its offending rows are kept under ``review_dir/<table>``
+    (``column_rules``, ``key_clashes``, ``fk_orphans``) for review.  Returns
+    the validation figures and ``status`` ('completed' or 'blocked').
+    """
+    spec = job.spec
+    src = _read_source(spark, job)
+    dst = store.read_or_empty(spark, job.target_path, spec.schema)
+    to_write = content_delta(src, dst, spec.content_columns, spec.json_columns)
+    key_is_generated = bool(spec.key) and set(spec.key) <= set(spec.generated)
+    clashes = (checks.key_violations(dst, to_write, spec.key)
+               if spec.key and not key_is_generated else None)
+    orphans = None
+    for fk_column, parent_path, parent_key in gate.foreign_keys:
+        parent = store.read_table(spark, parent_path).select(parent_key)
+        part = checks.fk_orphans(src, spec.name, spec.key[0] if spec.key else fk_column,
+                                 fk_column, parent, parent_key)
+        orphans = part if orphans is None else orphans.unionByName(part)
+    figures = checks.validation_row(spec.name, src, gate.target, gate.labels, clashes,
+                                    orphans).first().asDict()
+    if figures["passed"]:
+        figures.update(sync_table(spark, job, ledger), status="completed")
+        return figures
+    base = f"{review_dir.rstrip('/')}/{spec.name}"
+    flagged = checks.flag_rows(src, gate.target, gate.labels)
+    store.overwrite(flagged.where(F.col("_column_bad") | F.col("_enum_bad")), f"{base}/column_rules")
+    if clashes is not None:
+        store.overwrite(clashes, f"{base}/key_clashes")
+    if orphans is not None:
+        store.overwrite(orphans, f"{base}/fk_orphans")
+    attempt = ledger.start(spec.name, "incremental_sync")
+    ledger.finish(attempt, 0, False, "validation failed; offending rows kept for review")
+    figures.update(status="blocked", rows_appended=0)
+    return figures
