@@ -142,6 +142,42 @@ def canonical_json(spark: SparkSession, root: str) -> DataFrame:
     return a.unionByName(m)
 
 
+def tenant_delta_breakdown(spark: SparkSession, root: str) -> DataFrame:
+    """New audit rows by content per tenant: which tenants a sync will touch.
+
+    The count is a map-side partial aggregate, so a tenant holding a large
+    share of the rows is summed within each task before the shuffle.
+    """
+    ws = Workspace(spark, root)
+    cols, js = _content(AUDIT)
+    new = delta.content_delta(ws.source(AUDIT), ws.dest(AUDIT), cols, js)
+    return new.groupBy("tenant").agg(F.count(F.lit(1)).cast("bigint").alias("new_rows"),
+                                     F.min("event_time").alias("oldest_event"),
+                                     F.max("event_time").alias("newest_event"))
+
+
+def sync_lag(spark: SparkSession, root: str) -> DataFrame:
+    """How far the replica lags: per table pair, the oldest and newest event
+    time among source rows whose content the destination lacks, and how many
+    such rows there are (null times when the replica is current)."""
+    ws = Workspace(spark, root)
+    time_column = {AUDIT: "event_time", MEMBERS: "signup_at"}
+    frames = []
+    for t in (AUDIT, MEMBERS):
+        spec = PAIRS[t].spec
+        src = ws.source(t)
+        cols = spec.content_columns
+        keyed = delta.with_content_key(src.select(*cols, time_column[t]), cols, spec.json_columns)
+        lacking = keyed.join(delta.distinct_keys(ws.dest(t), cols, spec.json_columns),
+                             delta.FP, "left_anti")
+        frames.append(lacking.agg(
+            F.count(F.lit(1)).cast("bigint").alias("missing_rows"),
+            F.min(time_column[t]).alias("oldest_missing"),
+            F.max(time_column[t]).alias("newest_missing")).select(
+            F.lit(t).alias("table_name"), "missing_rows", "oldest_missing", "newest_missing"))
+    return _union(frames)
+
+
 # ---------------------------------------------------------------- columns
 
 def table_scan(spark: SparkSession, root: str, columns: list[str] | None = None) -> DataFrame:

@@ -107,3 +107,16 @@ def test_second_sync_finds_nothing(spark, root):
     new = content_delta(src, dst, spec.content_columns, spec.json_columns)
     grown = dst.select(*spec.content_columns).unionByName(new)
     assert content_delta(src, grown, spec.content_columns, spec.json_columns).count() == 0
+
+
+def test_tenant_breakdown_and_lag(spark, root):
+    src_rows = load(os.path.join(root, "audit_src.parquet"))
+    dst = set(_keys(root, "audit_dst", AUDIT_KINDS))
+    new = [r for r in src_rows if row_key(r, AUDIT_KINDS) not in dst]
+    expected = Counter(r["tenant"] for r in new)
+    got = {r["tenant"]: r["new_rows"] for r in jobs.tenant_delta_breakdown(spark, root).collect()}
+    assert got == dict(expected)
+    lag = {r["table_name"]: r for r in jobs.sync_lag(spark, root).collect()}
+    assert lag["audit_logs"]["missing_rows"] == len(new)
+    if new:
+        assert lag["audit_logs"]["newest_missing"] == max(r["event_time"] for r in new)
