@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.normalize import (align_types, content_key, content_text, fingerprint,
@@ -198,8 +198,12 @@ def stale_rows(src: DataFrame, dst: DataFrame, key: Sequence[str], columns: Sequ
     d_norm = dst.select(*[F.col(k) for k in key],
                         *[c.alias(f"_d_{name}") for c, name in
                           zip(normalized_columns(dst, compare, json_columns), compare)])
-    d_norm = d_norm.withColumn("dest_copies", F.count(F.lit(1)).over(Window.partitionBy(*key)))
-    joined = s_norm.join(d_norm, key, "inner")
+    # Copies per key come from a partial aggregate rather than a window, so a key
+    # holding a large share of the destination is not sorted in one task.  The
+    # source side is one row per key; all three inputs are partitioned by the key
+    # once, and AQE may split a hot key's destination partition.
+    copies = dst.groupBy(*key).agg(F.count(F.lit(1)).alias("dest_copies"))
+    joined = s_norm.join(copies, key, "inner").join(d_norm, key, "inner")
     changed = F.array_compact(F.array(*[
         F.when(~F.col(f"_s_{c}").eqNullSafe(F.col(f"_d_{c}")), F.lit(c)) for c in sorted(compare)
     ]))
@@ -208,6 +212,17 @@ def stale_rows(src: DataFrame, dst: DataFrame, key: Sequence[str], columns: Sequ
             .where(F.size("changed_columns") > 0))
 
 
+def column_drift(stale: DataFrame) -> DataFrame:
+    """Per content column, how many destination rows differ from their source row.
+
+    Takes the output of :func:`stale_rows`.  Each stale row counts once for
+    every column it differs in; the count is a partial aggregate.
+    """
+    return (stale.select(F.explode("changed_columns").alias("column_name"))
+            .groupBy("column_name")
+            .agg(F.count(F.lit(1)).cast("bigint").alias("differing_rows")))
+
+
 def row_count(table_name: str, df: DataFrame) -> DataFrame:
     """Exact row count of a table as a one-row frame."""
     return df.agg(F.count(F.lit(1)).cast("bigint").alias("row_count")).select(

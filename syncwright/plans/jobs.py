@@ -70,6 +70,13 @@ def stale_rows(spark: SparkSession, root: str) -> DataFrame:
                             spec.content_columns, spec.json_columns)
 
 
+def replica_drift_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per member content column, how many destination rows differ from the
+    source row of the same key: the column-level view of stale rows, to see
+    which fields drifted since the replica was loaded."""
+    return delta.column_drift(stale_rows(spark, root))
+
+
 def duplicate_content_rows(spark: SparkSession, root: str) -> DataFrame:
     """Groups of destination audit rows with identical content."""
     ws = Workspace(spark, root)

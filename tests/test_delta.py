@@ -77,7 +77,7 @@ def test_key_delta_and_scan(spark, root):
     assert sorted(r["member_id"] for r in jobs.key_scan(spark, root).collect()) == sorted(dkeys)
 
 
-def test_stale_rows(spark, root):
+def _stale_model(root):
     kinds = MEMBER_KINDS
     src = {r["member_id"]: r for r in load(os.path.join(root, "member_src.parquet"))}
     dst = load(os.path.join(root, "member_dst.parquet"))
@@ -91,11 +91,23 @@ def test_stale_rows(spark, root):
                          and row_key({c: s[c]}, {c: kinds[c]}) != row_key({c: r[c]}, {c: kinds[c]}))
         if changed:
             expected.append((r["member_id"], tuple(changed), copies[r["member_id"]]))
+    return expected
+
+
+def test_stale_rows(spark, root):
+    expected = _stale_model(root)
     got = [(r["member_id"], tuple(r["changed_columns"]), r["dest_copies"])
            for r in jobs.stale_rows(spark, root).collect()]
     assert sorted(got) == sorted(expected)
 
 
+def test_replica_drift_summary(spark, root):
+    expected = Counter(c for _, changed, _ in _stale_model(root) for c in changed)
+    got = {r["column_name"]: r["differing_rows"]
+           for r in jobs.replica_drift_summary(spark, root).collect()}
+    assert got == dict(expected)
+
+
 def test_second_sync_finds_nothing(spark, root):
     """Appending the delta to the destination leaves no delta behind."""
     from syncwright.operators.delta import content_delta
