@@ -152,21 +152,29 @@ def content_reconcile_row(table_name: str, src: DataFrame, dst: DataFrame,
                     *[F.col(c).cast("bigint") for c in ("both", "source_only", "dest_only")]))
 
 
-def approx_distinct_row(table_name: str, df: DataFrame, columns: Sequence[str],
-                        json_columns: Sequence[str] = (), rsd: float = 0.01) -> DataFrame:
-    """Exact row count and a HyperLogLog++ estimate of distinct contents.
-
-    One pass, no shuffle beyond the final single-row merge.  The sketch
-    hashes the canonical row text itself (64-bit), so no SHA-256 is taken.
-    With the default relative standard deviation of 1% the estimate falls
-    within 5% of the true count with overwhelming probability.
+def approx_distinct_tables(tables: Sequence[tuple[str, DataFrame, Sequence[str], Sequence[str]]],
+                           lg_config_k: int = 16) -> DataFrame:
+    """Exact row count and an HLL sketch estimate of distinct contents per table.
+
+    ``tables`` holds (name, frame, content columns, JSON columns).  All tables
+    feed one aggregation grouped by name: each task emits one partial sketch
+    per table, so the only shuffle carries a handful of sketches.  The sketch
+    (Apache DataSketches HLL, 2^lg_config_k buckets) hashes the canonical row
+    text itself, so no SHA-256 is taken.  At the default of 2^16 buckets the
+    relative standard error is about 0.4%, so the estimate falls within 5% of
+    the true count with overwhelming probability.  Its buffer is one compact
+    binary sketch, cheaper to build and merge than a wide register row.
     """
-    df = spread(df)
-    return df.agg(F.count(F.lit(1)).alias("rows"),
-                  F.approx_count_distinct(content_text(df, columns, json_columns), rsd)
-                  .alias("distinct_estimate")).select(
-        F.lit(table_name).alias("table_name"), F.col("rows").cast("bigint"),
-        F.col("distinct_estimate").cast("bigint"))
+    texts = None
+    for name, df, columns, json_columns in tables:
+        df = spread(df)
+        part = df.select(F.lit(name).alias("table_name"),
+                         content_text(df, columns, json_columns).alias("_text"))
+        texts = part if texts is None else texts.unionByName(part)
+    return texts.groupBy("table_name").agg(
+        F.count(F.lit(1)).cast("bigint").alias("rows"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("_text", lg_config_k)).cast("bigint")
+        .alias("distinct_estimate"))
 
 
 def duplicate_content_groups(df: DataFrame, columns: Sequence[str], id_column: str,

@@ -94,13 +94,13 @@ def content_reconcile(spark: SparkSession, root: str) -> DataFrame:
 def approx_distinct_rows(spark: SparkSession, root: str) -> DataFrame:
     """Row count and estimated distinct contents of each input table."""
     ws = Workspace(spark, root)
-    frames = []
+    tables = []
     for t in (AUDIT, MEMBERS):
         pair = PAIRS[t]
         cols, js = _content(t)
-        frames.append(delta.approx_distinct_row(pair.source, ws.source(t), cols, js))
-        frames.append(delta.approx_distinct_row(pair.dest, ws.dest(t), cols, js))
-    return _union(frames)
+        tables.append((pair.source, ws.source(t), cols, js))
+        tables.append((pair.dest, ws.dest(t), cols, js))
+    return delta.approx_distinct_tables(tables)
 
 
 def row_counts(spark: SparkSession, root: str) -> DataFrame:

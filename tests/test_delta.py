@@ -132,3 +132,14 @@ def test_tenant_breakdown_and_lag(spark, root):
     assert lag["audit_logs"]["missing_rows"] == len(new)
     if new:
         assert lag["audit_logs"]["newest_missing"] == max(r["event_time"] for r in new)
+
+
+def test_approx_distinct_rows_within_five_percent(spark, root):
+    got = {r["table_name"]: r for r in jobs.approx_distinct_rows(spark, root).collect()}
+    assert set(got) == {"audit_src", "audit_dst", "member_src", "member_dst"}
+    for src_name, dst_name, kinds in TABLES.values():
+        for name in (src_name, dst_name):
+            keys = _keys(root, name, kinds)
+            assert got[name]["rows"] == len(keys)
+            exact = len(set(keys))
+            assert abs(got[name]["distinct_estimate"] - exact) <= 0.05 * exact
