@@ -51,8 +51,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
     On a cluster this must be set (``spark.checkpoint.dir`` or
-    ``SparkContext.setCheckpointDir``).  Only when nothing is set, as in a
-    local session, a private folder is created and registered.
+    ``SparkContext.setCheckpointDir``); a folder on one machine would not
+    survive the loss of an executor.  Only a local session with nothing set
+    gets a private folder, created and registered here.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -60,6 +61,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
         configured = tempfile.mkdtemp(prefix="syncwright-ckpt-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
