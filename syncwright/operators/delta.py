@@ -118,21 +118,28 @@ def delta_count_row(table_name: str, src: DataFrame, dst: DataFrame, columns: Se
                     json_columns: Sequence[str] = ()) -> DataFrame:
     """One row: source rows, destination rows and new rows by content.
 
-    The three counts come from one aggregation over one plan: source rows
-    are marked new by a left join to the destination's distinct digests and
-    unioned with the destination rows.
+    The three counts come from one aggregation over one plan.  Source rows
+    are first counted per digest, a map-side partial aggregate, so repeated
+    contents (even one holding a large share of the table) cross the shuffle
+    as one count per task.  Those counts are marked new by a left join to the
+    destination's distinct digests, on the same partitioning, and unioned with
+    the destination rows.
     """
     dst = align_types(dst, src.schema)
     marks = distinct_keys(dst, columns, json_columns).withColumn("_seen", F.lit(True))
     keyed = with_content_key(src.select(*columns), columns, json_columns)
-    src_part = keyed.join(marks, FP, "left").select(
-        F.lit(1).alias("_src"), F.col("_seen").isNull().alias("_new"), F.lit(0).alias("_dst"))
-    dst_part = dst.select(F.lit(0).alias("_src"), F.lit(False).alias("_new"),
-                          F.lit(1).alias("_dst"))
+    per_digest = keyed.groupBy(FP).agg(F.count(F.lit(1)).alias("_n"))
+    src_part = per_digest.join(marks, FP, "left").select(
+        F.col("_n").alias("_src"),
+        F.when(F.col("_seen").isNull(), F.col("_n")).otherwise(F.lit(0)).alias("_new"),
+        F.lit(0).cast("bigint").alias("_dst"))
+    dst_part = dst.select(F.lit(0).cast("bigint").alias("_src"),
+                          F.lit(0).cast("bigint").alias("_new"),
+                          F.lit(1).cast("bigint").alias("_dst"))
     return (src_part.unionByName(dst_part)
             .agg(F.coalesce(F.sum("_src"), F.lit(0)).alias("source_rows"),
                  F.coalesce(F.sum("_dst"), F.lit(0)).alias("dest_rows"),
-                 F.count_if("_new").alias("new_rows"))
+                 F.coalesce(F.sum("_new"), F.lit(0)).alias("new_rows"))
             .select(F.lit(table_name).alias("table_name"),
                     F.col("source_rows").cast("bigint"), F.col("dest_rows").cast("bigint"),
                     F.col("new_rows").cast("bigint")))
