@@ -149,18 +149,37 @@ def canonical_json(spark: SparkSession, root: str) -> DataFrame:
     return a.unionByName(m)
 
 
+def _new_content_summary(ws: Workspace, t: str, group: list[str], time_column: str) -> DataFrame:
+    """Source rows the destination lacks by content, summarised per digest.
+
+    Rows are counted per (digest, ``group``) with their oldest and newest
+    ``time_column`` before the anti-join: a partial aggregate, so a content
+    repeated across a large share of the table crosses the shuffle as one
+    row per task, and the anti-join reuses the digest partitioning.
+    """
+    spec = PAIRS[t].spec
+    cols = spec.content_columns
+    keep = list(dict.fromkeys([*cols, *group, time_column]))
+    keyed = delta.with_content_key(ws.source(t).select(*keep), cols, spec.json_columns)
+    per_digest = keyed.groupBy(delta.FP, *group).agg(
+        F.count(F.lit(1)).alias("_n"), F.min(time_column).alias("_lo"),
+        F.max(time_column).alias("_hi"))
+    return per_digest.join(delta.distinct_keys(ws.dest(t), cols, spec.json_columns),
+                           delta.FP, "left_anti")
+
+
 def tenant_delta_breakdown(spark: SparkSession, root: str) -> DataFrame:
     """New audit rows by content per tenant: which tenants a sync will touch.
 
-    The count is a map-side partial aggregate, so a tenant holding a large
-    share of the rows is summed within each task before the shuffle.
+    Counts are partial aggregates per digest and then per tenant, so neither
+    a repeated content nor a tenant holding a large share of the rows is
+    gathered in one task.
     """
     ws = Workspace(spark, root)
-    cols, js = _content(AUDIT)
-    new = delta.content_delta(ws.source(AUDIT), ws.dest(AUDIT), cols, js)
-    return new.groupBy("tenant").agg(F.count(F.lit(1)).cast("bigint").alias("new_rows"),
-                                     F.min("event_time").alias("oldest_event"),
-                                     F.max("event_time").alias("newest_event"))
+    lacking = _new_content_summary(ws, AUDIT, ["tenant"], "event_time")
+    return lacking.groupBy("tenant").agg(F.sum("_n").cast("bigint").alias("new_rows"),
+                                         F.min("_lo").alias("oldest_event"),
+                                         F.max("_hi").alias("newest_event"))
 
 
 def sync_lag(spark: SparkSession, root: str) -> DataFrame:
@@ -171,16 +190,11 @@ def sync_lag(spark: SparkSession, root: str) -> DataFrame:
     time_column = {AUDIT: "event_time", MEMBERS: "signup_at"}
     frames = []
     for t in (AUDIT, MEMBERS):
-        spec = PAIRS[t].spec
-        src = ws.source(t)
-        cols = spec.content_columns
-        keyed = delta.with_content_key(src.select(*cols, time_column[t]), cols, spec.json_columns)
-        lacking = keyed.join(delta.distinct_keys(ws.dest(t), cols, spec.json_columns),
-                             delta.FP, "left_anti")
+        lacking = _new_content_summary(ws, t, [], time_column[t])
         frames.append(lacking.agg(
-            F.count(F.lit(1)).cast("bigint").alias("missing_rows"),
-            F.min(time_column[t]).alias("oldest_missing"),
-            F.max(time_column[t]).alias("newest_missing")).select(
+            F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("missing_rows"),
+            F.min("_lo").alias("oldest_missing"),
+            F.max("_hi").alias("newest_missing")).select(
             F.lit(t).alias("table_name"), "missing_rows", "oldest_missing", "newest_missing"))
     return _union(frames)
 

@@ -132,6 +132,14 @@ def test_tenant_breakdown_and_lag(spark, root):
     assert lag["audit_logs"]["missing_rows"] == len(new)
     if new:
         assert lag["audit_logs"]["newest_missing"] == max(r["event_time"] for r in new)
+        assert lag["audit_logs"]["oldest_missing"] == min(r["event_time"] for r in new)
+    msrc = load(os.path.join(root, "member_src.parquet"))
+    mdst = set(_keys(root, "member_dst", MEMBER_KINDS))
+    mnew = [r for r in msrc if row_key(r, MEMBER_KINDS) not in mdst]
+    assert lag["members"]["missing_rows"] == len(mnew)
+    times = [r["signup_at"] for r in mnew if r["signup_at"] is not None]
+    assert lag["members"]["newest_missing"] == (max(times) if times else None)
+    assert lag["members"]["oldest_missing"] == (min(times) if times else None)
 
 
 def test_approx_distinct_rows_within_five_percent(spark, root):
