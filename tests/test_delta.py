@@ -151,3 +151,19 @@ def test_approx_distinct_rows_within_five_percent(spark, root):
             assert got[name]["rows"] == len(keys)
             exact = len(set(keys))
             assert abs(got[name]["distinct_estimate"] - exact) <= 0.05 * exact
+
+
+def test_key_violations_match_row_model(spark, root):
+    src = load(os.path.join(root, "member_src.parquet"))
+    dst = load(os.path.join(root, "member_dst.parquet"))
+    dst_content = {row_key(r, MEMBER_KINDS) for r in dst}
+    to_write = [r for r in src if row_key(r, MEMBER_KINDS) not in dst_content]
+    dst_n = Counter(r["member_id"] for r in dst if r["member_id"] is not None)
+    batch_n = Counter(r["member_id"] for r in to_write if r["member_id"] is not None)
+    expected = {(k, "within_dest", n) for k, n in dst_n.items() if n > 1}
+    expected |= {(k, "within_batch", n) for k, n in batch_n.items() if n > 1}
+    expected |= {(k, "against_dest", n) for k, n in batch_n.items() if k in dst_n}
+    got = [(r["member_id"], r["kind"], r["occurrences"])
+           for r in jobs.key_violations(spark, root).collect()]
+    assert len(got) == len(set(got))
+    assert set(got) == expected
