@@ -167,3 +167,27 @@ def test_key_violations_match_row_model(spark, root):
            for r in jobs.key_violations(spark, root).collect()]
     assert len(got) == len(set(got))
     assert set(got) == expected
+
+
+def test_enum_violations_match_row_model(spark, root):
+    columns = load(os.path.join(root, "catalog_columns.parquet"))
+    enums = load(os.path.join(root, "catalog_enums.parquet"))
+    labels = {}
+    for e in enums:
+        if e["side"] == "target":
+            labels.setdefault(e["enum_name"], []).extend(e["enum_values"] or [])
+    expected = Counter()
+    for table, source in (("audit_logs", "audit_src"), ("members", "member_src")):
+        rows = load(os.path.join(root, f"{source}.parquet"))
+        present = set(rows[0]) if rows else set()
+        enum_cols = {c["column_name"]: c["udt_name"] for c in columns
+                     if c["side"] == "target" and c["table_name"] == table
+                     and c["data_type"] == "USER-DEFINED" and c["column_name"] in present}
+        for r in rows:
+            for name, udt in enum_cols.items():
+                v = r[name]
+                if v is not None and str(v) not in labels.get(udt, []):
+                    expected[(table, name, str(v))] += 1
+    got = {(r["table_name"], r["column_name"], r["value"]): r["rows"]
+           for r in jobs.enum_violations(spark, root).collect()}
+    assert got == dict(expected)
