@@ -90,10 +90,14 @@ def _pieces(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int]]:
         start = end
 
 
-def word_hashes(texts: pa.Array, lower: bool = True) -> tuple[np.ndarray, np.ndarray]:
-    """A 64-bit hash of every word, and each text's first word (one more entry than texts)."""
+def word_hashes(texts: pa.Array, lower: bool = True, places: bool = False) -> tuple[np.ndarray, ...]:
+    """A 64-bit hash of every word, and each text's first word (one more entry than texts).
+
+    With places, also where each word starts and ends in the texts' joined bytes.
+    """
     data, offsets = text_bytes(texts)
-    hashes, places = [], []
+    none = np.empty(0, np.int64)
+    hashes, begun, ended = [none.view(np.uint64)], [none], [none]
     for start, end in _pieces(data, offsets):
         piece = data[start:end]
         word = np.zeros(len(piece) + 2, bool)
@@ -105,10 +109,11 @@ def word_hashes(texts: pa.Array, lower: bool = True) -> tuple[np.ndarray, np.nda
         ends[cuts - 1] = word[cuts]
         first, last = np.flatnonzero(begins), np.flatnonzero(ends) + 1
         hashes.append(range_hashes(piece, first, last, lower))
-        places.append(first + start)
-    if not hashes:
-        return np.empty(0, np.uint64), np.zeros(len(offsets), np.int64)
-    return np.concatenate(hashes), np.searchsorted(np.concatenate(places), offsets)
+        begun.append(first + start)
+        ended.append(last + start)
+    first = np.concatenate(begun)
+    found = np.concatenate(hashes), np.searchsorted(first, offsets)
+    return (*found, first, np.concatenate(ended)) if places else found
 
 
 def gram_hashes(words: np.ndarray, size: int) -> np.ndarray:
