@@ -20,7 +20,7 @@ WINDOW = 8
 RULES: dict[str, str] = {
     "few_words": "n_words < 20",
     "repeated_words": "100 * n_repeat_words > 30 * n_words",
-    "many_symbols": "100 * n_symbols > 15 * word_chars",
+    "many_symbols": "100 * n_symbols > 25 * n_words",
     "repeated_lines": "100 * n_dup_lines > 50 * n_lines",
     "odd_word_length": "word_chars > 25 * n_words or word_chars < 2 * n_words",
 }
