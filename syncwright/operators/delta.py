@@ -5,8 +5,9 @@ Content deltas compare rows by a SHA-256 digest of their canonical content
 destination side is always narrowed to distinct digests or keys before the
 join, so a join never ships destination rows, and repeated destination rows
 collapse in the map-side partial aggregation.  Adaptive execution picks a
-broadcast when the narrowed side is measured small and splits skewed source
-partitions otherwise.
+broadcast when the narrowed side is measured small.  Otherwise both sides are
+shuffled; as the narrowed side comes out of an aggregation, Spark does not
+split a key that holds a large share of the source.
 """
 
 from __future__ import annotations
@@ -22,30 +23,15 @@ from ..functions.normalize import (align_types, content_key, content_text, finge
 FP = "_content_key"
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a table with fewer input splits than the session's parallelism.
-
-    Canonical forms cost CPU per row; a table read as a handful of splits
-    (a file with a single row group) would hash in a handful of tasks.  A
-    round-robin spread fixes that; tables with enough splits are left as
-    they are, so large inputs are never shuffled by it.
-    """
-    want = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < want:
-        return df.repartition(want)
-    return df
-
-
 def with_content_key(df: DataFrame, columns: Sequence[str], json_columns: Sequence[str] = (),
                      name: str = FP) -> DataFrame:
     """Add the 32-byte content digest of ``columns`` as column ``name``."""
-    df = spread(df)
     return df.withColumn(name, content_key(df, columns, json_columns))
 
 
 def distinct_keys(df: DataFrame, columns: Sequence[str], json_columns: Sequence[str] = ()) -> DataFrame:
     """The distinct content digests of a table, one narrow column."""
-    df = spread(df.select(*[c for c in columns if c in df.columns]))
+    df = df.select(*[c for c in columns if c in df.columns])
     return df.select(content_key(df, columns, json_columns).alias(FP)).distinct()
 
 
@@ -104,7 +90,6 @@ def key_scan(dst: DataFrame, key: Sequence[str]) -> DataFrame:
 def row_fingerprints(df: DataFrame, columns: Sequence[str], json_columns: Sequence[str] = (),
                      keep: Sequence[str] = ()) -> DataFrame:
     """``keep`` columns and the hex content digest of every row."""
-    df = spread(df)
     return df.select(*keep, fingerprint(df, columns, json_columns).alias("fingerprint"))
 
 
@@ -174,12 +159,15 @@ def approx_distinct_tables(tables: Sequence[tuple[str, DataFrame, Sequence[str],
     """
     texts = None
     for name, df, columns, json_columns in tables:
-        df = spread(df)
+        # A row without text, which no aggregate counts, keeps an empty table in the result.
         part = df.select(F.lit(name).alias("table_name"),
                          content_text(df, columns, json_columns).alias("_text"))
+        named = df.sparkSession.range(1).select(F.lit(name).alias("table_name"),
+                                                F.lit(None).cast("string").alias("_text"))
+        part = part.unionByName(named)
         texts = part if texts is None else texts.unionByName(part)
     return texts.groupBy("table_name").agg(
-        F.count(F.lit(1)).cast("bigint").alias("rows"),
+        F.count("_text").cast("bigint").alias("rows"),
         F.hll_sketch_estimate(F.hll_sketch_agg("_text", lg_config_k)).cast("bigint")
         .alias("distinct_estimate"))
 
@@ -187,7 +175,6 @@ def approx_distinct_tables(tables: Sequence[tuple[str, DataFrame, Sequence[str],
 def duplicate_content_groups(df: DataFrame, columns: Sequence[str], id_column: str,
                              json_columns: Sequence[str] = ()) -> DataFrame:
     """Groups of two or more rows with equal content: sorted ids and group size."""
-    df = spread(df)
     keyed = df.select(F.col(id_column), content_key(df, columns, json_columns).alias(FP))
     return (keyed.groupBy(FP)
             .agg(F.sort_array(F.collect_list(id_column)).alias("ids"),
@@ -216,7 +203,7 @@ def stale_rows(src: DataFrame, dst: DataFrame, key: Sequence[str], columns: Sequ
     # Copies per key come from a partial aggregate rather than a window, so a key
     # holding a large share of the destination is not sorted in one task.  The
     # source side is one row per key; all three inputs are partitioned by the key
-    # once, and AQE may split a hot key's destination partition.
+    # once.
     copies = dst.groupBy(*key).agg(F.count(F.lit(1)).alias("dest_copies"))
     joined = s_norm.join(copies, key, "inner").join(d_norm, key, "inner")
     changed = F.array_compact(F.array(*[

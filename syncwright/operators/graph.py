@@ -44,7 +44,7 @@ def clean_edges(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     return e.join(n.withColumnRenamed("node", "parent"), "parent", "left_semi")
 
 
-def peel_levels(nodes: DataFrame, edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def peel_levels(nodes: DataFrame, edges: DataFrame, max_rounds: int | None = None) -> DataFrame:
     """Parents-first level of every node: 0 without parents, else 1 + the
     highest parent level; null for nodes on or below a cycle.
 
@@ -52,6 +52,8 @@ def peel_levels(nodes: DataFrame, edges: DataFrame, max_rounds: int = 10_000) ->
     many of each child's parents are now placed, and levels the children whose
     parents are all placed.
     """
+    # No path has more steps than there are nodes.
+    max_rounds = max_rounds or nodes.count() + 2
     e = _cut(clean_edges(nodes, edges))
     indeg = e.groupBy("child").agg(F.count(F.lit(1)).alias("indeg"))
     state = (nodes.select("node").distinct()
@@ -80,7 +82,7 @@ def peel_levels(nodes: DataFrame, edges: DataFrame, max_rounds: int = 10_000) ->
     return state.select("node", F.col("level").cast("int").alias("level"))
 
 
-def cycle_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def cycle_components(nodes: DataFrame, edges: DataFrame, max_rounds: int | None = None) -> DataFrame:
     """Nodes on a cycle with their component: the smallest node mutually
     reachable with them.  A self-edge is a cycle.
 
@@ -90,6 +92,8 @@ def cycle_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 10_00
     node holding its own label is the component's root, and the component is
     what reaches the root backwards within that colour.
     """
+    # No path has more steps than there are nodes.
+    max_rounds = max_rounds or nodes.count() + 2
     e = _cut(clean_edges(nodes, edges))
     live = e.select(F.col("child").alias("node")).union(e.select(F.col("parent").alias("node")))
     live = _cut(live.distinct())
@@ -226,7 +230,7 @@ def chain_cycles(nodes: DataFrame, parents: DataFrame) -> DataFrame:
     return state.join(cyc, "node", "left_semi").select("node", F.col("low").alias("component"))
 
 
-def load_order(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100_000) -> DataFrame:
+def load_order(nodes: DataFrame, edges: DataFrame, max_rounds: int | None = None) -> DataFrame:
     """The single parents-first load order: repeatedly the smallest (byte
     order) unplaced node whose parents are all placed; when none is ready,
     all remaining nodes in order.  Positions run from 1 without gaps.
@@ -237,6 +241,8 @@ def load_order(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100_000) ->
     node of R below m is placed next, in order.  When no node of R is below
     m, only the smallest node of R is placed.
     """
+    # No path has more steps than there are nodes.
+    max_rounds = max_rounds or nodes.count() + 2
     e = _cut(clean_edges(nodes, edges))
     state = _cut(nodes.select("node").distinct().withColumn("position", F.lit(None).cast("int")))
     placed = 0

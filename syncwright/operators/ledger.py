@@ -206,13 +206,17 @@ def failure_breakdown(events: DataFrame) -> DataFrame:
 
 
 def daily_migration_volume(events: DataFrame) -> DataFrame:
-    """Completed attempts and rows per day and type, with day and grand totals."""
-    a = (fold_attempts(events).where((F.col("status") == "completed")
-                                     & F.col("completed_at").isNotNull())
+    """Completed attempts and rows per day and type, with day and grand totals.
+
+    Attempts without a completion time count in the grand total only.
+    """
+    a = (fold_attempts(events).where(F.col("status") == "completed")
          .withColumn("day", F.to_date("completed_at")))
-    return a.rollup("day", "migration_type").agg(
+    totals = a.rollup("day", "migration_type").agg(
         F.count(F.lit(1)).cast("bigint").alias("attempts"),
-        F.coalesce(F.sum("rows_migrated"), F.lit(0)).cast("bigint").alias("rows"))
+        F.coalesce(F.sum("rows_migrated"), F.lit(0)).cast("bigint").alias("rows"),
+        F.grouping("day").alias("_all_days"))
+    return totals.where(F.col("day").isNotNull() | (F.col("_all_days") == 1)).drop("_all_days")
 
 
 def _finished_durations(events: DataFrame) -> DataFrame:

@@ -1,8 +1,11 @@
 """Parquet and JDBC stores.
 
-A Parquet table is a folder.  Appends are written to a hidden staging folder
-inside it and published with one rename, so readers see all of an append or
-none of it.  A replacement is written beside the table and swapped in only
+A Parquet table is a folder with one ``batch=<name>`` folder per load, the first
+one included, which every Parquet reader takes for a partition.  A load is
+written to a hidden staging folder and published with one rename, so readers see
+all of it or none.  A table that others filled, with files at its top, is appended
+to by Spark's own commit instead, as readers would miss either kind beside the
+other.  A replacement is written beside the table and swapped in only
 after the write succeeded; the replaced version is kept, hidden, for rollback.
 Readers always pass the declared schema, so nothing is inferred from files.
 """
@@ -85,32 +88,52 @@ def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataF
     return read_table(spark, path, schema)
 
 
-def _same_files(df: DataFrame, path: str) -> bool:
-    target = path.rstrip("/")
-    target_plain = target.split(":", 1)[-1].lstrip("/")
-    for f in df.inputFiles():
-        plain = f.split(":", 1)[-1].lstrip("/")
-        if plain == target_plain or plain.startswith(target_plain + "/"):
-            return True
+def _plain(spark: SparkSession, path) -> str:
+    """A path without scheme or encoding, to compare with others."""
+    return spark.sparkContext._jvm.org.apache.hadoop.fs.Path(str(path)).toUri().getPath().rstrip("/")
+
+
+def _reads_from(df: DataFrame, path: str) -> bool:
+    """Whether the frame scans the table at ``path``, from its scans' root paths."""
+    target = _plain(df.sparkSession, path)
+    leaves = df._jdf.queryExecution().analyzed().collectLeaves()
+    for k in range(leaves.size()):
+        leaf = leaves.apply(k)
+        if leaf.getClass().getSimpleName() != "LogicalRelation":
+            continue
+        if leaf.relation().getClass().getSimpleName() != "HadoopFsRelation":
+            continue
+        roots = leaf.relation().location().rootPaths()
+        for i in range(roots.size()):
+            root = roots.apply(i).toUri().getPath().rstrip("/")
+            if f"{root}/".startswith(f"{target}/") or f"{target}/".startswith(f"{root}/"):
+                return True
     return False
 
 
+def _counted(df: DataFrame) -> tuple[DataFrame, Observation]:
+    observation = Observation(f"rows_{uuid.uuid4().hex[:16]}")
+    return df.observe(observation, F.count(F.lit(1)).alias("rows")), observation
+
+
 def append(df: DataFrame, path: str, name: str | None = None) -> int:
     """Append rows to the table at ``path`` and return how many were written.
 
-    The count comes from an observation on the write itself.  The rows are
-    published with one folder rename, so a failed write leaves the table as
-    it was.  ``name`` fixes the published folder's name (it must not exist
-    yet), which lets a replayed streaming batch recognise its own append.
+    The count comes from an observation on the write itself, and a failed write
+    leaves the table as it was.  ``name`` fixes the load's name (it must not
+    exist yet), which lets a replayed streaming batch recognise its own append.
     """
     spark = df.sparkSession
     token = uuid.uuid4().hex[:16]
-    final = f"{path.rstrip('/')}/{name or 'append-' + token}"
+    table = path.rstrip("/")
+    observed, observation = _counted(df)
+    if glob_exists(spark, f"{table}/*.parquet"):
+        observed.write.mode("append").parquet(path)
+        return int(observation.get.get("rows", 0) or 0)
+    final = f"{table}/batch={name or token}"
     if name is not None and exists(spark, final):
         raise StoreError(f"{final} was already appended")
-    staging = f"{path.rstrip('/')}/_staging-{token}"
-    observation = Observation(f"append_{token}")
-    observed = df.observe(observation, F.count(F.lit(1)).alias("rows"))
+    staging = f"{table}/_staging-{token}"
     try:
         observed.write.mode("errorifexists").parquet(staging)
     except Exception:
@@ -125,26 +148,33 @@ def overwrite(df: DataFrame, path: str) -> int:
     """Replace the table at ``path`` with ``df`` and return the rows written.
 
     The new version is written to a hidden sibling folder first and swapped in
-    only when the write succeeded; the previous version is kept, hidden, beside
-    it.  Writing a frame onto the path it reads is refused.
+    only when the write succeeded; if the swap fails, the previous version is put
+    back.  That version stays, hidden, beside the table.  Writing a frame onto the
+    table it reads is refused.
     """
     spark = df.sparkSession
-    if _same_files(df, path):
+    if _reads_from(df, path):
         raise StoreError(f"refusing to overwrite {path} with rows read from it")
     parent, name = _parent_and_name(path)
     token = uuid.uuid4().hex[:16]
     staging = f"{parent}/_{name}.staging-{token}"
-    observation = Observation(f"overwrite_{token}")
-    observed = df.observe(observation, F.count(F.lit(1)).alias("rows"))
+    observed, observation = _counted(df)
     try:
-        observed.write.mode("errorifexists").parquet(staging)
+        observed.write.mode("errorifexists").parquet(f"{staging}/batch={token}")
     except Exception:
         _remove_own(spark, staging)
         raise
     rows = int(observation.get.get("rows", 0) or 0)
-    if exists(spark, path):
-        _rename(spark, path, f"{parent}/_{name}.replaced-{token}")
-    _rename(spark, staging, path)
+    replaced = f"{parent}/_{name}.replaced-{token}"
+    had_table = exists(spark, path)
+    if had_table:
+        _rename(spark, path, replaced)
+    try:
+        _rename(spark, staging, path)
+    except Exception:
+        if had_table:
+            _rename(spark, replaced, path)
+        raise
     return rows
 
 
@@ -164,7 +194,7 @@ def create_if_absent(spark: SparkSession, path: str, schema: T.StructType) -> bo
     ensure_namespace(spark, parent)
     if exists(spark, path):
         return False
-    spark.createDataFrame([], schema).write.mode("ignore").parquet(path)
+    spark.createDataFrame([], schema).write.mode("ignore").parquet(f"{path.rstrip('/')}/batch=created")
     return True
 
 

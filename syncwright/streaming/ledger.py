@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ..sources import store
 from ..spec import LEDGER
+from .sync import BATCH_PREFIX, batch_name
 
 STATUS_SCHEMA = ("id long, seq int, run_id string, table_name string, status string, "
                  "started_us long, completed_us long, rows_migrated long, total_tables int")
@@ -38,8 +39,8 @@ def ledger_status_stream(spark: SparkSession, source_dir: str, status_path: str,
                          available_now: bool = True):
     """Start the status stream; returns the StreamingQuery.
 
-    Each micro-batch's changed attempts are appended to ``status_path`` under
-    a folder named after the batch id, so a replayed batch adds nothing.
+    Each micro-batch's changed attempts are appended to ``status_path`` as a load
+    named after the stream and the batch, so a replayed batch adds nothing.
     """
     events = _events_stream(spark, source_dir, max_files_per_trigger)
     cols = [c for c in _COLUMNS if c != "id"]
@@ -47,8 +48,10 @@ def ledger_status_stream(spark: SparkSession, source_dir: str, status_path: str,
                .select("id", "s.*"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        name = f"status-batch-{batch_id:012d}"
-        if store.exists(spark, f"{status_path.rstrip('/')}/{name}"):
+        name = batch_name(spark, checkpoint, batch_id)
+        if store.exists(spark, f"{status_path.rstrip('/')}/batch={name}"):
+            # The state store only commits a batch whose rows are read.
+            batch.write.format("noop").mode("overwrite").save()
             return
         store.append(batch, status_path, name)
 
@@ -61,7 +64,7 @@ def ledger_status_stream(spark: SparkSession, source_dir: str, status_path: str,
 
 def current_status(spark: SparkSession, status_path: str) -> DataFrame:
     """Current status of every attempt: the changelog folded by highest seq."""
-    pattern = f"{status_path.rstrip('/')}/status-batch-*"
+    pattern = f"{status_path.rstrip('/')}/batch={BATCH_PREFIX}*"
     if not store.glob_exists(spark, pattern):
         log = spark.createDataFrame([], STATUS_SCHEMA)
     else:

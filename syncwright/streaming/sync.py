@@ -2,8 +2,8 @@
 
 The source folder is read as a file stream with the declared schema.  Each
 micro-batch is anti-joined against the destination as it is at that moment
-(reopened per batch) and the new rows are appended under a folder named
-after the batch id.  The destination itself is the sync's state, so
+(reopened per batch) and the new rows are appended as a load named after the
+stream's id and the batch, as batch numbers start again with each checkpoint.  The destination itself is the sync's state, so
 
 * identical rows arriving in different batches are added once;
 * a batch replayed after a crash finds its folder already published and
@@ -21,17 +21,18 @@ from ..sources import store
 from ..sources.ledger import Ledger
 from ..spec import TableSpec
 
-BATCH_PREFIX = "stream-batch-"
+BATCH_PREFIX = "stream-"
 
 
-def _batch_name(batch_id: int) -> str:
-    return f"{BATCH_PREFIX}{batch_id:012d}"
+def batch_name(spark: SparkSession, checkpoint: str, batch_id: int) -> str:
+    """A name that only this batch of this stream has; the checkpoint keeps the stream's id."""
+    kept = spark.read.schema("id string").json(f"{checkpoint.rstrip('/')}/metadata").first()
+    return f"{BATCH_PREFIX}{kept['id']}-{batch_id:012d}"
 
 
-def _apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, spec: TableSpec,
+def _apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, name: str, spec: TableSpec,
                  target_path: str, by_key: bool, ledger: Ledger | None) -> None:
-    name = _batch_name(batch_id)
-    if store.exists(spark, f"{target_path.rstrip('/')}/{name}"):
+    if store.exists(spark, f"{target_path.rstrip('/')}/batch={name}"):
         return
     attempt = ledger.start(spec.name, "delta_only" if by_key else "incremental_sync",
                            {"batch_id": batch_id}) if ledger else None
@@ -70,7 +71,8 @@ def stream_sync(spark: SparkSession, source_dir: str, spec: TableSpec, target_pa
     stream = reader.parquet(source_dir)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        _apply_batch(spark, batch, batch_id, spec, target_path, by_key, ledger)
+        name = batch_name(spark, checkpoint, batch_id)
+        _apply_batch(spark, batch, batch_id, name, spec, target_path, by_key, ledger)
 
     writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
@@ -81,7 +83,7 @@ def appended_rows(spark: SparkSession, spec: TableSpec, target_path: str,
                   by_key: bool = False) -> DataFrame:
     """The rows the sync stream has appended to the destination so far."""
     kept = spec.delta_columns if by_key else spec.content_columns
-    pattern = f"{target_path.rstrip('/')}/{BATCH_PREFIX}*"
+    pattern = f"{target_path.rstrip('/')}/batch={BATCH_PREFIX}*"
     if not store.glob_exists(spark, pattern):
         return spark.createDataFrame([], spec.schema).select(*kept)
     return store.read_table(spark, pattern, spec.schema).select(*kept)

@@ -26,10 +26,13 @@ def _latest_states(root):
 def test_daily_migration_volume_matches_fold(spark, root):
     totals = defaultdict(lambda: [0, 0])
     for a in _latest_states(root):
-        if a["status"] != "completed" or a["completed_at"] is None:
+        if a["status"] != "completed":
             continue
-        day = a["completed_at"].date()
-        for group in ((day, a["migration_type"]), (day, None), (None, None)):
+        groups = [(None, None)]
+        if a["completed_at"] is not None:
+            day = a["completed_at"].date()
+            groups += [(day, a["migration_type"]), (day, None)]
+        for group in groups:
             totals[group][0] += 1
             totals[group][1] += a["rows_migrated"] or 0
     got = {(r["day"], r["migration_type"]): [r["attempts"], r["rows"]]
