@@ -10,33 +10,99 @@ Two rows count as the same row in a sync when their canonical forms match:
   array order is kept;
 * other strings and arrays compare exactly.
 
-Everything here is a built-in Column expression, so it stays inside
-whole-stage code generation and never leaves the JVM.
+Everything here is a built-in Column expression that never leaves the JVM,
+except for JSON texts that Spark's variant type cannot hold exactly.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Sequence
+from decimal import Decimal
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# ISO layout of timestamps in canonical text, to the microsecond.
-TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 DATE_FORMAT = "yyyy-MM-dd"
 
 # Doubles below this magnitude fit decimal(38,8) once rounded.
 _DECIMAL_RANGE = 1e29
 
 
+# JSON texts with an exponent, a number beyond 38 digits or a character beyond
+# U+FFFF: the variant type rounds the numbers and orders such keys differently.
+# Escaped control characters go the same way, as the two would write them differently.
+_INEXACT_JSON = r"[0-9][eE][-+]?[0-9]|[0-9.]{39}|[\x{10000}-\x{10FFFF}]|\\u([dD][89abAB]|00[01])"
+
+
+def _number_text(number: Decimal) -> str:
+    """A number's plain digits without trailing zeros; far exponents stay exponents."""
+    sign, digits, exponent = number.as_tuple()
+    text = "".join(map(str, digits)).rstrip("0")
+    exponent += len(digits) - len(text)
+    if not text:
+        return "0"
+    if not -400 < exponent < 400:
+        return f"{'-' * sign}{text}E{exponent}"
+    if exponent >= 0:
+        text += "0" * exponent
+    else:
+        text = text.rjust(1 - exponent, "0")
+        text = f"{text[:exponent]}.{text[exponent:]}"
+    return "-" * sign + text
+
+
+def _json_text(value: object) -> str:
+    if isinstance(value, dict):
+        return "{" + ",".join(f"{_json_text(k)}:{_json_text(value[k])}" for k in sorted(value)) + "}"
+    if isinstance(value, list):
+        return "[" + ",".join(map(_json_text, value)) + "]"
+    return _number_text(value) if isinstance(value, Decimal) else json.dumps(value, ensure_ascii=False)
+
+
+def _refuse(constant: str) -> None:
+    raise ValueError(f"{constant} is not JSON")
+
+
+def exact_json(text: str) -> str:
+    """Canonical JSON of a text with any numbers and keys; other text is kept."""
+    try:
+        value = json.loads(text, parse_int=Decimal, parse_float=Decimal, parse_constant=_refuse)
+        return _json_text(value).encode("utf-8", "surrogatepass").decode("utf-8")
+    except (ValueError, RecursionError):
+        return text
+
+
+@F.arrow_udf(T.StringType())
+def _exact_json(texts: pa.Array) -> pa.Array:
+    return pa.array([None if t is None else exact_json(t) for t in texts.to_pylist()], pa.string())
+
+
 def canonical_json(c: Column) -> Column:
     """Compact JSON with object keys sorted at every depth; array order kept.
 
     Parsing goes through the variant type, whose objects keep their keys in
-    sorted order.  Text that is not valid JSON is kept as it is.
+    sorted order.  Texts it cannot hold exactly are the only ones that are
+    parsed in Python.  Text that is not valid JSON is kept as it is.
+    """
+    inexact = F.when(c.rlike(_INEXACT_JSON), c)
+    return F.coalesce(_exact_json(inexact), F.to_json(F.try_parse_json(c)), c)
+
+
+def timestamp_text(c: Column, dtype: T.DataType) -> Column:
+    """ISO text to the microsecond, the same in every session time zone.
+
+    Instants are written in UTC, timestamps without a zone as they stand.
     """
-    return F.coalesce(F.to_json(F.try_parse_json(c)), c)
+    if isinstance(dtype, T.TimestampType):
+        seconds = (F.unix_micros(c).cast("decimal(24,0)") / 1000000).cast("decimal(18,6)")
+        c = F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)
+    text = F.translate(c.cast("string"), " ", "T")
+    # Spark leaves trailing zeros out.
+    fraction = F.when(text.contains("."), F.substring_index(text, ".", -1)).otherwise(F.lit(""))
+    return F.concat(F.substring_index(text, ".", 1), F.lit("."), F.rpad(fraction, 6, "0"))
 
 
 def double_text(c: Column) -> Column:
@@ -69,7 +135,7 @@ def value_text(c: Column, dtype: T.DataType, is_json: bool = False) -> Column:
     if isinstance(dtype, T.DecimalType):
         return decimal_text(c)
     if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
-        return F.date_format(c, TIMESTAMP_FORMAT)
+        return timestamp_text(c, dtype)
     if isinstance(dtype, T.DateType):
         return F.date_format(c, DATE_FORMAT)
     if isinstance(dtype, T.BinaryType):
@@ -77,9 +143,9 @@ def value_text(c: Column, dtype: T.DataType, is_json: bool = False) -> Column:
     if isinstance(dtype, T.ArrayType):
         return F.to_json(F.transform(c, lambda x: _element(x, dtype.elementType)))
     if isinstance(dtype, T.MapType):
-        entries = F.array_sort(F.map_entries(c))
-        return F.to_json(F.transform(entries, lambda e: F.array(
-            _element(e["key"], dtype.keyType), _element(e["value"], dtype.valueType))))
+        entries = F.transform(F.map_entries(c), lambda e: F.array(
+            value_text(e["key"], dtype.keyType), value_text(e["value"], dtype.valueType)))
+        return F.to_json(F.array_sort(entries))
     if isinstance(dtype, T.StructType):
         fields = sorted(dtype.fields, key=lambda f: f.name)
         return F.when(c.isNull(), F.lit(None).cast("string")).otherwise(F.to_json(

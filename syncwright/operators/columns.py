@@ -11,8 +11,9 @@ import re
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampNTZType
 
-from ..functions.normalize import TIMESTAMP_FORMAT, canonical_json
+from ..functions.normalize import canonical_json, timestamp_text
 from ..functions.rules import is_generated, spark_type
 
 JSON_TYPES = ("json", "jsonb")
@@ -69,7 +70,8 @@ def prepare_rows(df: DataFrame, target: list[dict]) -> DataFrame:
     timestamps as ISO text to the microsecond, arrays unchanged, target
     columns the source lacks as null, source-only columns dropped.
     """
-    types = {f.name: f.dataType.typeName() for f in df.schema.fields}
+    instants = {f.name: f.dataType for f in df.schema.fields}
+    types = {name: dtype.typeName() for name, dtype in instants.items()}
     out: list[Column] = []
     for c in target:
         name, dtype = c["column_name"], (c["data_type"] or "").lower()
@@ -79,8 +81,10 @@ def prepare_rows(df: DataFrame, target: list[dict]) -> DataFrame:
         col = F.col(name)
         if dtype in JSON_TYPES:
             col = canonical_json(col)
-        elif types[name] in ("timestamp", "timestamp_ntz") or dtype.startswith("timestamp"):
-            col = F.date_format(col, TIMESTAMP_FORMAT)
+        elif types[name] in ("timestamp", "timestamp_ntz"):
+            col = timestamp_text(col, instants[name])
+        elif dtype.startswith("timestamp"):
+            col = timestamp_text(col.cast("timestamp_ntz"), TimestampNTZType())
         elif types[name] == "date":
             col = F.date_format(col, "yyyy-MM-dd")
         out.append(col.alias(name))

@@ -292,6 +292,11 @@ def fk_orphans(spark: SparkSession, root: str) -> DataFrame:
     return o[AUDIT].unionByName(o[MEMBERS])
 
 
+def gate_rules(ws: Workspace, table: str) -> tuple[list, dict]:
+    """The target's column rules and enum labels that a table must meet."""
+    return colops.table_columns(ws.catalog("columns"), table, "target"), _enum_labels(ws)
+
+
 def preload_validation(spark: SparkSession, root: str) -> DataFrame:
     """Per target table: failing rows per check and whether it may be written."""
     ws = Workspace(spark, root)
