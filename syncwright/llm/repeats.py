@@ -3,7 +3,7 @@
 Windows of a fixed number of bytes are grouped by their anchor (see `runindex`).  Most
 groups hold one text, or exact copies of one.  Groups whose texts differ are put into
 run-length Burrows-Wheeler indexes, whose matching statistics tell which windows repeat.
-Groups too large for one index are settled by counting their windows' hashes.
+Groups too large for one index are split further, by what lies around the anchor.
 """
 
 from __future__ import annotations
@@ -17,9 +17,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from syncwright.llm.runindex import anchored_runs, repeated_starts
+from syncwright.llm.packing import text_slices
+from syncwright.llm.runindex import SEED_BYTES, anchored_runs, repeated_starts, seed_hashes
 from syncwright.llm.tables import read_table, stored
-from syncwright.llm.wordhash import range_hashes
+from syncwright.llm.tokens import gathered
+from syncwright.llm.wordhash import mix, range_hashes, text_bytes
 
 LENGTH = 200
 INDEX_BYTES = 1 << 19
@@ -94,18 +96,65 @@ def _index(length: int):
     return build
 
 
-def _window_hashes(length: int):
+def _narrower(length: int, most: int):
+    """Split runs of windows so that each part starts within `most` bytes before its anchor.
+
+    Equal windows have their anchor at the same distance, so they fall into parts with
+    equal `core`: a hash of the bytes that all windows of such a part share.
+    """
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for anchor, content, windows, held in zip(*(batch[k].to_pylist() for k in ("anchor", "content", "windows", "bytes")),
-                                                      strict=True):
-                at = np.arange(windows)
-                hashes = range_hashes(np.frombuffer(held, np.uint8), at, at + length)
-                yield pa.record_batch({"anchor": np.full(windows, anchor), "content": np.full(windows, content),
-                                       "at": at.astype(np.int32), "window": hashes.view(np.int64)})
+        for whole in batches:
+            for batch in text_slices(whole, "bytes", 1 << 20):
+                data, begin = text_bytes(batch["bytes"])
+                anchor, windows = batch["anchor"].to_numpy(), batch["windows"].to_numpy().astype(np.int64)
+                row = np.repeat(np.arange(len(batch)), np.diff(begin))
+                seeds = seed_hashes(np.append(data, np.zeros(SEED_BYTES, np.uint8)))[: len(data)]
+                seats = np.flatnonzero(seeds.view(np.int64) == anchor[row])
+                start = gathered(np.arange(len(data)), begin[:-1], windows)
+                seat = seats[np.searchsorted(seats, start)]
+                part, row = (seat - start) // most, row[start]
+                new = np.append(True, (seat[1:] != seat[:-1]) | (part[1:] != part[:-1]) | (row[1:] != row[:-1]))
+                new = np.flatnonzero(new)
+                size = np.diff(np.append(new, len(start)))
+                first, seat, part, row = start[new], seat[new], part[new], row[new]
+                near = seat - part * most
+                # `near` is the last place where a window of the part may start; parts at a
+                # run's edge may lack it, but every one of their windows holds the core.
+                core = mix(range_hashes(data, near, near - most + 1 + length) + part.astype(np.uint64))
+                reach = size + length - 1
+                held = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(first), [
+                    None, pa.py_buffer(np.append(0, np.cumsum(reach))), pa.py_buffer(gathered(data, first, reach))])
+                yield pa.record_batch({
+                    "anchor": anchor[row], "content": batch["content"].to_numpy()[row],
+                    "at": (batch["at"].to_numpy()[row] + first - begin[row]).astype(np.int32), "windows": size.astype(np.int32),
+                    "core": core.view(np.int64), "body": range_hashes(data, first, first + reach).view(np.int64),
+                    "bytes": held.cast(pa.binary())})
     return split
 
 
+#: How far apart the windows of a part may start, step by step; in the last step they are equal.
+NARROWING = (32, 6, 1)
+
+
+def _narrowed(bodies: DataFrame, length: int) -> DataFrame:
+    """Repeated windows of groups that no single index could hold, by ever narrower groups.
+
+    Each step drops parts that are alone, settles groups of equal texts, and passes on the
+    rest, which is what lies across the edge of a repeated passage.
+    """
+    rows = bodies.select("anchor", "content", F.lit(0).alias("at"), "windows", "bytes")
+    found = []
+    for most in NARROWING:
+        parts = stored(rows.mapInArrow(
+            _narrower(length, most),
+            "anchor long, content long, at int, windows int, core long, body long, bytes binary"), "narrower")
+        groups = parts.groupBy("core").agg(F.count("*").alias("times"), (F.min("body") != F.max("body")).alias("mixed"))
+        shared = stored(parts.join(groups.where("times > 1"), "core"), "shared")
+        found.append(shared.where("not mixed").select("anchor", "content", "at", F.col("windows").alias("size")))
+        rows = shared.where("mixed").select("anchor", "content", "at", "windows", "bytes")
+    return found[0].union(found[1]).union(found[2])
+
+
 def repeated_parts(docs: DataFrame, length: int) -> DataFrame:
     """Parts of texts made of repeated windows: id, print, start and end (in bytes).
 
@@ -132,10 +181,8 @@ def repeated_parts(docs: DataFrame, length: int) -> DataFrame:
     large = stored(large.select("anchor"), "large")
     small = bodies.join(large, "anchor", "left_anti").repartition("anchor").sortWithinPartitions("anchor", "content")
     starts = small.mapInArrow(_index(length), _STARTS)
-    windows = stored(bodies.join(large, "anchor").dropDuplicates(["anchor", "content"])
-                     .mapInArrow(_window_hashes(length), "anchor long, content long, at int, window long"), "windows")
-    common = windows.groupBy("window").count().where("count > 1").select("window")
-    starts = stored(starts.union(windows.join(common, "window").select("anchor", "content", "at", F.lit(1))), "starts")
+    hot = bodies.join(large, "anchor").dropDuplicates(["anchor", "content"])
+    starts = stored(starts.union(_narrowed(hot, length)), "starts")
 
     copied = mixed.where("copies > 1").select("anchor", "content", F.lit(0).alias("at"), F.col("windows").alias("size"))
     found = repeated.where("mixed").join(starts.unionByName(copied), ["anchor", "content"])

@@ -27,6 +27,12 @@ def _extreme(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
     return values if span == width else pick(values[: len(values) - (width - span)], values[width - span :])
 
 
+def seed_hashes(data: np.ndarray) -> np.ndarray:
+    """A hash of the SEED_BYTES bytes from each position on."""
+    words = np.ndarray(len(data) - 7, "<u8", data.tobytes(), strides=(1,)).copy()
+    return mix(words[:-8] * np.uint64(0x9E3779B97F4A7C15) + words[8:])
+
+
 def anchored_runs(texts: pa.Array, length: int) -> Iterator[dict[str, np.ndarray]]:
     """Runs of neighbouring windows with one anchor: row, start, windows, anchor, content
     (a hash of all bytes the run covers) and again (the anchor occurs twice in the run)."""
@@ -34,8 +40,7 @@ def anchored_runs(texts: pa.Array, length: int) -> Iterator[dict[str, np.ndarray
     width = length - SEED_BYTES + 1
     for begin in range(0, len(data) - length + 1, PIECE_BYTES):
         piece = data[begin : begin + PIECE_BYTES + length - 1]
-        words = np.ndarray(len(piece) - 7, "<u8", piece.tobytes(), strides=(1,)).copy()
-        seeds = mix(words[:-8] * np.uint64(0x9E3779B97F4A7C15) + words[8:])
+        seeds = seed_hashes(piece)
         anchor = _extreme(seeds, width, np.minimum)
         start = np.arange(begin, begin + len(anchor))
         row = np.searchsorted(offsets, start, "right") - 1
