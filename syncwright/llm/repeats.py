@@ -136,22 +136,25 @@ def _narrower(length: int, most: int):
 NARROWING = (32, 6, 1)
 
 
-def _narrowed(bodies: DataFrame, length: int) -> DataFrame:
+def _narrowed(hot: DataFrame, length: int) -> DataFrame:
     """Repeated windows of groups that no single index could hold, by ever narrower groups.
 
-    Each step drops parts that are alone, settles groups of equal texts, and passes on the
-    rest, which is what lies across the edge of a repeated passage.
+    Each step drops parts that are alone and settles those with an equal.  Where texts of a
+    group differ, one of each goes on, which is what lies across a repeated passage's edge.
     """
-    rows = bodies.select("anchor", "content", F.lit(0).alias("at"), "windows", "bytes")
+    rows = hot.select("anchor", "content", F.lit(0).alias("at"), "windows", "bytes")
     found = []
     for most in NARROWING:
         parts = stored(rows.mapInArrow(
             _narrower(length, most),
             "anchor long, content long, at int, windows int, core long, body long, bytes binary"), "narrower")
-        groups = parts.groupBy("core").agg(F.count("*").alias("times"), (F.min("body") != F.max("body")).alias("mixed"))
-        shared = stored(parts.join(groups.where("times > 1"), "core"), "shared")
-        found.append(shared.where("not mixed").select("anchor", "content", "at", F.col("windows").alias("size")))
-        rows = shared.where("mixed").select("anchor", "content", "at", "windows", "bytes")
+        bodies = stored(parts.groupBy("core", "body").agg(
+            F.count("*").alias("copies"), F.min(F.struct("anchor", "content", "at")).alias("one")), "texts")
+        copied = bodies.where("copies > 1").select("core", "body")
+        found.append(parts.join(copied, ["core", "body"]).select("anchor", "content", "at", F.col("windows").alias("size")))
+        several = bodies.groupBy("core").count().where("count > 1").select("core")
+        left = bodies.join(several, "core").select("one.*")
+        rows = parts.join(left, ["anchor", "content", "at"]).select("anchor", "content", "at", "windows", "bytes")
     return found[0].union(found[1]).union(found[2])
 
 
