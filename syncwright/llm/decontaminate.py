@@ -15,9 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from syncwright.llm.packing import text_slices
 from syncwright.llm.tables import read_table, stored
-from syncwright.llm.wordhash import gram_hashes, text_bytes, word_hashes
+from syncwright.llm.wordhash import gram_hashes, text_bytes, text_slices, word_hashes
 
 SEED_WORDS = 3
 #: Seeds per item passage: with one word in five changed, one misses all with odds below 1 in 10,000.

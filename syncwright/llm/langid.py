@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from syncwright.llm.tables import read_table
-from syncwright.llm.wordhash import PIECE_BYTES, mix, text_bytes
+from syncwright.llm.wordhash import PIECE_BYTES, mix, text_bytes, text_slices
 
 UNKNOWN = "und"
 GRAM = 4
@@ -66,7 +66,7 @@ def _slots(grams: np.ndarray) -> list[np.ndarray]:
 
 def _gram_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per language number, the n-grams and how many of the batch's texts hold each."""
-    for batch in batches:
+    for batch in (part for whole in batches for part in text_slices(whole)):
         language = batch["language"].to_numpy()
         pairs = [np.unique((row.astype(np.uint64) << np.uint64(32)) | gram) for gram, row in _grams(batch["text"])]
         pairs = np.unique(np.concatenate(pairs)) if pairs else np.empty(0, np.uint64)

@@ -24,21 +24,10 @@ from pyspark.sql import functions as F
 
 from syncwright.llm.tables import read_table, stored
 from syncwright.llm.tokens import encoder, gathered
-from syncwright.llm.wordhash import text_bytes
+from syncwright.llm.wordhash import text_slices
 
 SEQUENCE = 4096
 END = 1
-BATCH_BYTES = 8 << 20
-
-
-def text_slices(batch: pa.RecordBatch, column: str = "text", most: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
-    """The batch in slices of about `most` bytes of text, one row at least."""
-    ends = text_bytes(batch[column])[1]
-    start = 0
-    while start < len(batch):
-        end = max(start + 1, int(np.searchsorted(ends, ends[start] + most, "right")) - 1)
-        yield batch.slice(start, end - start)
-        start = end
 
 
 def _pieces(definition, size: int, end_id: int):

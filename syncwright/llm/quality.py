@@ -16,9 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-from syncwright.llm.packing import text_slices
 from syncwright.llm.tables import read_table, stored
-from syncwright.llm.wordhash import SHINGLE_WORDS, gram_hashes, text_bytes, word_hashes
+from syncwright.llm.wordhash import SHINGLE_WORDS, gram_hashes, text_bytes, text_slices, word_hashes
 
 #: Labelled documents that the model is fitted on, about.
 TRAIN_ROWS = 20_000

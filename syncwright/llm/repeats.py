@@ -17,11 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from syncwright.llm.packing import text_slices
 from syncwright.llm.runindex import SEED_BYTES, anchored_runs, repeated_starts, seed_hashes
 from syncwright.llm.tables import read_table, stored
 from syncwright.llm.tokens import gathered
-from syncwright.llm.wordhash import mix, range_hashes, text_bytes
+from syncwright.llm.wordhash import mix, range_hashes, text_bytes, text_slices
 
 LENGTH = 200
 INDEX_BYTES = 1 << 19

@@ -18,10 +18,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from syncwright.llm.packing import text_slices
 from syncwright.llm.sharedfiles import open_store, read_range
 from syncwright.llm.tables import read_table, stored
 from syncwright.llm.tokens import encoder
+from syncwright.llm.wordhash import text_slices
 from syncwright.session import scratch_path
 
 BLOCK_TOKENS = 4 << 20

@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 from syncwright.llm.wordhash import text_bytes, word_hashes
 
 #: A worker forgets its words when it holds more, at some 40 bytes each.
-_MOST_WORDS = 2_000_000
+_MOST_WORDS = 600_000
 
 
 def gathered(values: np.ndarray, first: np.ndarray, size: np.ndarray) -> np.ndarray:
@@ -45,13 +45,17 @@ class TextEncoder:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
 
     def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
-        found = [e.ids for e in self._tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-        size = np.fromiter(map(len, found), np.int64, len(found))
+        ids, sizes = [], []
+        for k in range(0, len(words), 2048):  # an encoding takes far more memory than its ids
+            found = [e.ids for e in self._tokenizer.encode_batch_fast(words[k : k + 2048], add_special_tokens=False)]
+            sizes += map(len, found)
+            ids.append(np.fromiter(chain.from_iterable(found), np.uint32))
+        size = np.array(sizes, np.int64)
         place = np.searchsorted(self._words, hashes)
         self._first = np.insert(self._first, place, len(self._ids) + np.cumsum(size) - size)
         self._size = np.insert(self._size, place, size)
         self._words = np.insert(self._words, place, hashes)
-        self._ids = np.append(self._ids, np.fromiter(chain.from_iterable(found), np.uint32, int(size.sum())))
+        self._ids = np.concatenate([self._ids, *ids])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids in one array, and each text's first (one more entry than texts).

@@ -15,6 +15,8 @@ import pyarrow as pa
 
 SHINGLE_WORDS = 5
 PIECE_BYTES = 1 << 20
+#: Workers keep many numbers per word, so they take texts in small batches.
+BATCH_BYTES = 2 << 20
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -70,6 +72,16 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def text_slices(batch: pa.RecordBatch, column: str = "text", most: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
+    """The batch in slices of about `most` bytes of text, one row at least."""
+    ends = text_bytes(batch[column])[1]
+    start = 0
+    while start < len(batch):
+        end = max(start + 1, int(np.searchsorted(ends, ends[start] + most, "right")) - 1)
+        yield batch.slice(start, end - start)
+        start = end
+
+
 def _pieces(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int]]:
     """Ranges of about PIECE_BYTES that end at white space or at a text's end."""
     start = 0
