@@ -1,39 +1,47 @@
 """Structural comparison of a source and a target catalog.
 
 Tables match by exact, case-sensitive name; columns, indexes and foreign-key
-constraints match by exact name within a table.  Each difference level is its
-own flat DataFrame built with full outer and anti joins on names.
+constraints match by exact name within a table.  Both sides sit in one catalog
+table, so each is grouped by name once and scanned once.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..sources.catalog import base_tables
 
 
-def _side_tables(tables: DataFrame, side: str) -> DataFrame:
-    return (base_tables(tables, side)
+def _on(side: str) -> Column:
+    return F.col("side") == side
+
+
+def tables_by_side(tables: DataFrame) -> DataFrame:
+    """Every base table name with the sides that have it and its live rows there (null as 0)."""
+    def rows(side: str) -> Column:
+        return F.coalesce(F.max(F.when(_on(side), F.col("live_rows"))), F.lit(0)).cast("bigint")
+
+    return (base_tables(tables).where(F.col("side").isin("source", "target"))
             .groupBy("table_name")
-            .agg(F.coalesce(F.max("live_rows"), F.lit(0)).cast("bigint").alias("rows")))
+            .agg(F.bool_or(_on("source")).alias("in_source"), F.bool_or(_on("target")).alias("in_dest"),
+                 rows("source").alias("source_rows"), rows("target").alias("dest_rows")))
+
+
+def _presence() -> Column:
+    return (F.when(F.col("in_source") & F.col("in_dest"), "both")
+            .when(F.col("in_source"), "source_only").otherwise("dest_only"))
 
 
 def table_set_diff(tables: DataFrame) -> DataFrame:
     """Presence of every base table name: 'source_only', 'dest_only' or 'both'."""
-    s = _side_tables(tables, "source").select("table_name", F.lit(True).alias("_s"))
-    t = _side_tables(tables, "target").select("table_name", F.lit(True).alias("_t"))
-    return s.join(t, "table_name", "full_outer").select(
-        "table_name",
-        F.when(F.col("_s") & F.col("_t"), "both").when(F.col("_s"), "source_only")
-        .otherwise("dest_only").alias("presence"))
+    return tables_by_side(tables).select("table_name", _presence().alias("presence"))
 
 
 def shared_tables(tables: DataFrame) -> DataFrame:
     """Base tables on both sides with their live row counts (null as 0)."""
-    s = _side_tables(tables, "source").withColumnRenamed("rows", "source_rows")
-    t = _side_tables(tables, "target").withColumnRenamed("rows", "dest_rows")
-    return s.join(t, "table_name", "inner")
+    return (tables_by_side(tables).where(F.col("in_source") & F.col("in_dest"))
+            .select("table_name", "source_rows", "dest_rows"))
 
 
 def _side_columns(columns: DataFrame, side: str) -> DataFrame:
@@ -97,11 +105,12 @@ def enum_diff(enums: DataFrame) -> DataFrame:
 
     Labels compare exactly; order alone is no difference.
     """
-    s = enums.where(F.col("side") == "source").groupBy("enum_name").agg(
-        F.array_distinct(F.flatten(F.collect_list("enum_values"))).alias("s_labels"))
-    t = enums.where(F.col("side") == "target").groupBy("enum_name").agg(
-        F.array_distinct(F.flatten(F.collect_list("enum_values"))).alias("t_labels"))
-    j = s.join(t, "enum_name", "full_outer")
+    def labels(side: str) -> Column:
+        found = F.array_distinct(F.flatten(F.collect_list(F.when(_on(side), F.col("enum_values")))))
+        return F.when(F.bool_or(_on(side)), found)
+
+    j = (enums.where(F.col("side").isin("source", "target")).groupBy("enum_name")
+         .agg(labels("source").alias("s_labels"), labels("target").alias("t_labels")))
     empty = F.array().cast("array<string>")
     both = F.col("s_labels").isNotNull() & F.col("t_labels").isNotNull()
     missing = F.when(both, F.array_sort(F.array_except("s_labels", "t_labels"))).otherwise(empty)
@@ -114,42 +123,67 @@ def enum_diff(enums: DataFrame) -> DataFrame:
             .where(F.col("status").isNotNull()))
 
 
+def schema_differences(columns: DataFrame, indexes: DataFrame, fkeys: DataFrame) -> DataFrame:
+    """Names of the tables whose columns, indexes or foreign keys differ between the sides.
+
+    A table on one side only counts as different.  Columns, indexes and constraints
+    are stacked and grouped by name; a column differs when the two sides' types and
+    nullability are not all the same.
+    """
+    def named(catalog: DataFrame, kind: str, name: str, data_type: Column, nullable: Column) -> DataFrame:
+        return (catalog.where(F.col("side").isin("source", "target"))
+                .select("table_name", "side", F.lit(kind).alias("kind"), F.col(name).alias("name"),
+                        F.struct(data_type.alias("type"), nullable.alias("nullable")).alias("form")))
+
+    no_form = F.lit(None).cast("string")
+    stacked = (named(columns, "column", "column_name", F.col("data_type"), F.col("is_nullable"))
+               .unionByName(named(indexes.where(~F.col("indexname").endswith("_pkey")),
+                                  "index", "indexname", no_form, no_form))
+               .unionByName(named(fkeys, "fkey", "constraint_name", no_form, no_form)))
+    names = stacked.groupBy("table_name", "kind", "name").agg(
+        F.bool_or(_on("source")).alias("s"), F.bool_or(_on("target")).alias("t"),
+        F.min("form").alias("low"), F.max("form").alias("high"))
+    # Names match by equality, so a name that is null has no partner.
+    matched = F.col("s") & F.col("t") & F.col("name").isNotNull()
+    differs = (F.when(F.col("kind") == "column", ~matched | ~F.col("low").eqNullSafe(F.col("high")))
+               .otherwise(F.col("s") & ~matched))
+    return names.where(differs).select("table_name").distinct()
+
+
+def _verdicts(tables: DataFrame, columns: DataFrame, indexes: DataFrame, fkeys: DataFrame,
+              include_row_counts: bool) -> DataFrame:
+    """``tables_by_side`` with the verdict of every shared table (null for others)."""
+    differing = schema_differences(columns, indexes, fkeys).withColumn("_schema", F.lit(True))
+    counts_differ = F.lit(include_row_counts) & (F.col("source_rows") != F.col("dest_rows"))
+    verdict = (F.when(F.col("_schema").isNotNull(), "schema_diff")
+               .when(counts_differ, "row_count_diff").otherwise("identical"))
+    return (tables_by_side(tables).join(differing, "table_name", "left")
+            .withColumn("status", F.when(F.col("in_source") & F.col("in_dest"), verdict)))
+
+
 def table_status(tables: DataFrame, columns: DataFrame, indexes: DataFrame, fkeys: DataFrame,
                  include_row_counts: bool = True) -> DataFrame:
     """Verdict per shared table: 'schema_diff', 'row_count_diff' or 'identical'."""
-    shared = shared_tables(tables)
-    schema_diff = (column_diff(tables, columns).select("table_name")
-                   .unionByName(missing_indexes(tables, indexes).select("table_name"))
-                   .unionByName(missing_foreign_keys(tables, fkeys).select("table_name"))
-                   .distinct().withColumn("_schema", F.lit(True)))
-    j = shared.join(schema_diff, "table_name", "left")
-    counts_differ = F.lit(include_row_counts) & (F.col("source_rows") != F.col("dest_rows"))
-    status = (F.when(F.col("_schema").isNotNull(), "schema_diff")
-              .when(counts_differ, "row_count_diff").otherwise("identical"))
-    return j.select("table_name", status.alias("status"), "source_rows", "dest_rows")
+    return (_verdicts(tables, columns, indexes, fkeys, include_row_counts)
+            .where(F.col("status").isNotNull())
+            .select("table_name", "status", "source_rows", "dest_rows"))
 
 
 def compare_summary(tables: DataFrame, columns: DataFrame, indexes: DataFrame,
                     fkeys: DataFrame, enums: DataFrame, include_row_counts: bool = True) -> DataFrame:
     """One row: counts per presence and verdict, differing enums, overall flag."""
-    spark = tables.sparkSession
-    presence = table_set_diff(tables).select(
-        F.col("presence"), F.lit(None).cast("string").alias("status"), F.lit(0).alias("_enum"))
-    status = table_status(tables, columns, indexes, fkeys, include_row_counts).select(
-        F.lit(None).cast("string").alias("presence"), "status", F.lit(0).alias("_enum"))
-    enum_rows = enum_diff(enums).select(
-        F.lit(None).cast("string").alias("presence"), F.lit(None).cast("string").alias("status"),
-        F.lit(1).alias("_enum"))
-    seed = spark.createDataFrame([], "presence string, status string, _enum int")
-    allrows = seed.unionByName(presence).unionByName(status).unionByName(enum_rows)
-    agg = allrows.agg(
-        F.count_if(F.col("presence") == "source_only").cast("bigint").alias("source_only_tables"),
-        F.count_if(F.col("presence") == "dest_only").cast("bigint").alias("dest_only_tables"),
-        F.count_if(F.col("status").isNotNull()).cast("bigint").alias("compared_tables"),
-        F.count_if(F.col("status").isin("schema_diff", "row_count_diff")).cast("bigint")
-        .alias("differing_tables"),
-        F.count_if(F.col("status") == "identical").cast("bigint").alias("identical_tables"),
-        F.coalesce(F.sum("_enum"), F.lit(0)).cast("bigint").alias("differing_enums"))
+    found = _verdicts(tables, columns, indexes, fkeys, include_row_counts).select(
+        _presence().alias("presence"), "status")
+    found = found.unionByName(enum_diff(enums).select(F.lit("enum").alias("presence"),
+                                                      F.lit(None).cast("string").alias("status")))
+    presence, status = F.col("presence"), F.col("status")
+    agg = found.agg(
+        F.count_if(presence == "source_only").alias("source_only_tables"),
+        F.count_if(presence == "dest_only").alias("dest_only_tables"),
+        F.count_if(presence == "both").alias("compared_tables"),
+        F.count_if(status.isin("schema_diff", "row_count_diff")).alias("differing_tables"),
+        F.count_if(status == "identical").alias("identical_tables"),
+        F.count_if(presence == "enum").alias("differing_enums"))
     return agg.withColumn("has_differences", (F.col("source_only_tables") + F.col("dest_only_tables")
                                               + F.col("differing_tables")
                                               + F.col("differing_enums")) > 0)
@@ -161,11 +195,7 @@ def sync_state(tables: DataFrame) -> DataFrame:
     First match wins: 'Synced' (equal and above 0), 'Not Migrated'
     (destination 0), 'Partial' (destination smaller), else 'More in Dest'.
     """
-    s = _side_tables(tables, "source").withColumnRenamed("rows", "source_rows")
-    t = _side_tables(tables, "target").withColumnRenamed("rows", "dest_rows")
-    j = s.join(t, "table_name", "full_outer").select(
-        "table_name", F.coalesce("source_rows", F.lit(0)).cast("bigint").alias("source_rows"),
-        F.coalesce("dest_rows", F.lit(0)).cast("bigint").alias("dest_rows"))
+    j = tables_by_side(tables).select("table_name", "source_rows", "dest_rows")
     status = (F.when((F.col("source_rows") == F.col("dest_rows")) & (F.col("source_rows") > 0), "Synced")
               .when(F.col("dest_rows") == 0, "Not Migrated")
               .when(F.col("dest_rows") < F.col("source_rows"), "Partial")
@@ -245,3 +275,42 @@ UNION ALL
 SELECT table_name, column_name, 'nullable_mismatch', s_null, t_null FROM j
 WHERE in_s AND in_t AND s_null IS DISTINCT FROM t_null
 """
+
+TABLE_STATUS_SQL = f"""
+WITH {_SIDES_SQL},
+differing AS (SELECT table_name FROM ({COLUMN_DIFF_SQL}) UNION
+              SELECT table_name FROM ({MISSING_INDEXES_SQL}) UNION
+              SELECT table_name FROM ({MISSING_FOREIGN_KEYS_SQL}))
+SELECT table_name,
+       CASE WHEN table_name IN (SELECT table_name FROM differing) THEN 'schema_diff'
+            WHEN s.rows <> t.rows THEN 'row_count_diff' ELSE 'identical' END AS status,
+       s.rows::BIGINT AS source_rows, t.rows::BIGINT AS dest_rows
+FROM s JOIN t USING (table_name)
+"""
+
+ENUM_DIFF_SQL = """
+WITH labels AS (SELECT side, enum_name, unnest(enum_values) AS label FROM catalog_enums),
+named AS (SELECT enum_name, bool_or(side = 'source') AS s, bool_or(side = 'target') AS t
+          FROM catalog_enums GROUP BY enum_name),
+sides AS (SELECT enum_name, label, bool_or(side = 'source') AS s, bool_or(side = 'target') AS t
+          FROM labels GROUP BY enum_name, label),
+j AS (SELECT n.enum_name, n.s, n.t,
+             coalesce(list_sort(list(l.label) FILTER (WHERE n.s AND n.t AND NOT l.t)), []) AS missing_labels,
+             coalesce(list_sort(list(l.label) FILTER (WHERE n.s AND n.t AND NOT l.s)), []) AS extra_labels
+      FROM named n LEFT JOIN sides l ON l.enum_name = n.enum_name GROUP BY n.enum_name, n.s, n.t)
+SELECT enum_name, CASE WHEN NOT t THEN 'source_only' WHEN NOT s THEN 'dest_only'
+                       ELSE 'labels_differ' END AS status, missing_labels, extra_labels
+FROM j WHERE NOT (s AND t) OR len(missing_labels) > 0 OR len(extra_labels) > 0
+"""
+
+COMPARE_SUMMARY_SQL = f"""
+WITH p AS ({TABLE_SET_DIFF_SQL}), v AS ({TABLE_STATUS_SQL}), e AS ({ENUM_DIFF_SQL}),
+c AS (SELECT (SELECT count(*) FROM p WHERE presence = 'source_only') AS source_only_tables,
+             (SELECT count(*) FROM p WHERE presence = 'dest_only') AS dest_only_tables,
+             (SELECT count(*) FROM v) AS compared_tables,
+             (SELECT count(*) FROM v WHERE status <> 'identical') AS differing_tables,
+             (SELECT count(*) FROM v WHERE status = 'identical') AS identical_tables,
+             (SELECT count(*) FROM e) AS differing_enums)
+SELECT *, source_only_tables + dest_only_tables + differing_tables + differing_enums > 0 AS has_differences
+FROM c
+"""

@@ -14,11 +14,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.normalize import (align_types, content_key, content_text, fingerprint,
                                    normalized_columns)
+from ..session import checkpoint_dir
 
 FP = "_content_key"
 
@@ -61,6 +62,55 @@ def dest_only_rows(src: DataFrame, dst: DataFrame, columns: Sequence[str],
     return keyed.join(distinct_keys(src, columns, json_columns), FP, "left_anti").drop(FP)
 
 
+def _without_each(df: DataFrame, columns: Sequence[str], json_columns: Sequence[str],
+                  keep: Sequence[str] = ()) -> DataFrame:
+    """``keep``, the 128-bit digest ``whole`` of each row's content, and in ``parts`` the
+    digest of the content without each column.
+
+    A row's digest is the exclusive or of its columns' digests, so leaving a column
+    out takes one more operation, not another pass over the row.
+    """
+    texts = zip(columns, normalized_columns(df, columns, json_columns), strict=True)
+    hashes = F.array(*[F.transform(F.array(text), lambda t, c=c: F.struct(
+        F.lit(c).alias("column_name"), F.xxhash64(F.lit(1), F.lit(c), t).alias("a"),
+        F.xxhash64(F.lit(2), F.lit(c), t).alias("b")))[0] for c, text in texts])
+
+    def xor(x: Column, y: Column) -> list[Column]:
+        return [x[k].bitwiseXOR(y[k]).alias(k) for k in ("a", "b")]
+
+    # Lambda variables are evaluated once; columns of a select may be inlined at every use.
+    zero = F.struct(F.lit(0).cast("bigint").alias("a"), F.lit(0).cast("bigint").alias("b"))
+    digests = F.transform(F.array(hashes), lambda each: F.transform(
+        F.array(F.aggregate(each, zero, lambda x, y: F.struct(*xor(x, y)))),
+        lambda whole: F.struct(whole.alias("whole"), F.transform(each, lambda x: F.struct(
+            x["column_name"].alias("column_name"), *xor(whole, x))).alias("parts")))[0])[0]
+    return df.select(*keep, digests.alias("_digests")).select(*keep, "_digests.*")
+
+
+def edited_or_deleted_rows(src: DataFrame, dst: DataFrame, columns: Sequence[str], id_column: str,
+                           json_columns: Sequence[str] = ()) -> DataFrame:
+    """Why each outdated destination row has no equal source row.
+
+    'edited' when some source row differs from it in exactly one content column, with
+    the sorted names of those columns, else 'deleted'.  Rows meet on the digest of
+    their content without that column, and only digests that an outdated row has
+    leave the source scan when they are few enough to broadcast.  The outdated rows
+    are used twice, so their digests are checkpointed.
+    """
+    checkpoint_dir(src.sparkSession)
+    outdated = _without_each(dest_only_rows(src, dst, columns, json_columns, keep=[id_column]),
+                             columns, json_columns, keep=[id_column]).checkpoint()
+    wanted = outdated.select("whole", F.explode("parts").alias("part")).distinct()
+    present = (_without_each(align_types(src, dst.schema), columns, json_columns)
+               .select(F.explode("parts").alias("part"))
+               .join(wanted.select("part").distinct(), "part", "left_semi").distinct())
+    changes = (wanted.join(present, "part").groupBy("whole")
+               .agg(F.sort_array(F.collect_set("part.column_name")).alias("changed_columns")))
+    return outdated.join(changes, "whole", "left").select(
+        id_column, F.when(F.col("changed_columns").isNull(), "deleted").otherwise("edited").alias("fate"),
+        F.coalesce("changed_columns", F.array().cast("array<string>")).alias("changed_columns"))
+
+
 def key_delta(src: DataFrame, dst: DataFrame, key: Sequence[str],
               columns: Sequence[str] | None = None) -> DataFrame:
     """Source rows whose key appears in no destination row.

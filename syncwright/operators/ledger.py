@@ -13,6 +13,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.rules import is_generated
+from ..sources.catalog import BASE_TABLE
+
 ATTEMPT_COLUMNS = ["table_name", "source_db", "source_host", "migration_type", "started_at",
                    "completed_at", "rows_migrated", "status", "error_message", "metadata",
                    "target_schema", "run_id", "total_tables", "total_rows", "bytes_processed",
@@ -174,6 +177,61 @@ def run_rollup(events: DataFrame) -> DataFrame:
         _rate(F.col("completed"), F.col("completed") + F.col("failed")).alias("success_rate"))
 
 
+def run_progress(events: DataFrame, as_of=None) -> DataFrame:
+    """Every run with tables left at ``as_of``: percent done, time left and tables in copy.
+
+    Events recorded after ``as_of`` are ignored.  The time left assumes that the
+    remaining tables, failed ones included, take as long as the completed ones did.
+    """
+    if as_of is not None:
+        events = events.where(F.col("recorded_at") <= F.lit(as_of).cast("timestamp_ntz"))
+    status = F.col("status")
+    runs = fold_attempts(events).groupBy("run_id").agg(
+        F.max("total_tables").cast("int").alias("total_tables"),
+        F.count_if(status == "completed").alias("completed"),
+        F.count_if(status == "failed").alias("failed"),
+        _completed_rows().alias("rows"),
+        F.min("started_at").alias("_first"),
+        F.sort_array(F.collect_set(F.when(status == "in_progress", F.col("table_name")))).alias("active_tables"))
+    runs = _with_as_of(runs.where(F.col("completed") + F.col("failed") < F.col("total_tables")), events, as_of)
+    done, left = F.col("completed").cast("double"), F.col("total_tables") - F.col("completed")
+    return runs.withColumn("elapsed_s", _seconds(F.col("_first"), F.col("_as_of"))).select(
+        "run_id", "total_tables", "completed", "failed", "rows",
+        (done * 100.0 / F.col("total_tables")).alias("percent_done"), "elapsed_s",
+        F.when((done > 0) & (F.col("elapsed_s") > 0), left * F.col("elapsed_s") / done).alias("eta_s"),
+        "active_tables")
+
+
+def next_run_plan(tables: DataFrame, columns: DataFrame, keys: DataFrame, events: DataFrame,
+                  source_host: str) -> DataFrame:
+    """How to copy each source table next: mode, retry, columns to compare and key.
+
+    A table is synced incrementally when its latest success came from ``source_host``,
+    and is a retry when its newest attempt did not complete.
+    """
+    attempts = fold_attempts(events)
+    newest = attempts.groupBy("table_name", "source_db").agg(
+        F.max_by("status", F.struct("started_at", "id")).alias("newest"))
+    latest = _latest_completed(attempts).select("table_name", "source_db", "source_host")
+    past = (newest.join(latest, ["table_name", "source_db"], "left")
+            .withColumnRenamed("source_db", "db_name"))
+    generated = is_generated(F.col("column_name"), F.col("column_default"), F.col("data_type"))
+    compared = columns.where((F.col("side") == "source") & ~generated).groupBy("table_oid").agg(
+        F.sort_array(F.collect_list(F.struct("ordinal", "column_name")))["column_name"].alias("compare_columns"))
+    declared = keys.where(F.col("side") == "source").groupBy("table_oid").agg(
+        F.min_by("key_columns", "constraint_name").alias("key_columns"))
+    chosen = tables.where((F.col("side") == "source") & (F.col("table_type") == BASE_TABLE))
+    return (chosen.select("table_oid", "table_name", "db_name")
+            .join(past, ["table_name", "db_name"], "left")
+            .join(compared, "table_oid", "left").join(declared, "table_oid", "left")
+            .select("table_oid", "table_name",
+                    F.when(F.col("source_host") == source_host, "incremental_sync")
+                    .otherwise("full_migration").alias("mode"),
+                    F.coalesce(F.col("newest") != "completed", F.lit(False)).alias("retry"),
+                    F.coalesce("compare_columns", F.array().cast("array<string>")).alias("compare_columns"),
+                    "key_columns"))
+
+
 def metrics_history(events: DataFrame) -> DataFrame:
     """One row over all runs: runs, attempts, outcomes, rows, success rate."""
     a = fold_attempts(events)
@@ -346,3 +404,88 @@ SELECT row_number() OVER (ORDER BY started_at DESC, id DESC)::INTEGER AS positio
        coalesce(strftime(completed_at, '%Y-%m-%d %H:%M'), 'N/A') AS completed
 FROM a ORDER BY started_at DESC, id DESC LIMIT 10
 """
+
+AS_OF_SQL = "(SELECT max(recorded_at) FROM migration_runs)"
+
+TABLE_THROUGHPUT_SQL = f"""
+WITH a AS ({ATTEMPTS_SQL}),
+d AS (SELECT id, coalesce(rows_migrated, 0) AS n,
+             date_diff('microsecond', started_at, coalesce(completed_at, {AS_OF_SQL})) / 1e6 AS duration_s
+      FROM a)
+SELECT id, duration_s, CASE WHEN duration_s > 0 THEN n / duration_s ELSE 0.0 END AS rows_per_s FROM d
+"""
+
+RUN_ROLLUP_SQL = f"""
+WITH a AS ({ATTEMPTS_SQL}),
+g AS (SELECT run_id, max(total_tables) AS total_tables,
+             count(*) FILTER (WHERE status = 'completed') AS completed,
+             count(*) FILTER (WHERE status = 'failed') AS failed,
+             coalesce(sum(rows_migrated) FILTER (WHERE status = 'completed'), 0)::BIGINT AS rows,
+             sum(bytes_processed)::DOUBLE AS bytes,
+             date_diff('microsecond', min(started_at), max(completed_at)) / 1e6 AS duration_s
+      FROM a GROUP BY run_id)
+SELECT run_id, total_tables, completed, failed, rows, 100.0 * completed / total_tables AS percent_done,
+       duration_s, CASE WHEN duration_s > 0 THEN rows / duration_s ELSE 0.0 END AS rows_per_s,
+       CASE WHEN duration_s > 0 THEN bytes / 1048576 / duration_s END AS mib_per_s,
+       CASE WHEN completed + failed = 0 THEN 0.0 ELSE completed / (completed + failed) END AS success_rate
+FROM g
+"""
+
+RUN_PROGRESS_SQL = f"""
+WITH a AS ({ATTEMPTS_SQL}),
+g AS (SELECT run_id, max(total_tables) AS total_tables,
+             count(*) FILTER (WHERE status = 'completed') AS completed,
+             count(*) FILTER (WHERE status = 'failed') AS failed,
+             coalesce(sum(rows_migrated) FILTER (WHERE status = 'completed'), 0)::BIGINT AS rows,
+             date_diff('microsecond', min(started_at), {AS_OF_SQL}) / 1e6 AS elapsed_s,
+             coalesce(list_sort(list(DISTINCT table_name) FILTER (WHERE status = 'in_progress')), []) AS active_tables
+      FROM a GROUP BY run_id)
+SELECT run_id, total_tables, completed, failed, rows, 100.0 * completed / total_tables AS percent_done, elapsed_s,
+       CASE WHEN completed > 0 AND elapsed_s > 0
+            THEN (total_tables - completed) * elapsed_s / completed END AS eta_s, active_tables
+FROM g WHERE completed + failed < total_tables
+"""
+
+STUCK_RUNS_SQL = f"""
+WITH a AS ({ATTEMPTS_SQL})
+SELECT id, run_id, table_name, started_at,
+       floor(date_diff('microsecond', started_at, {AS_OF_SQL}) / 1e6)::BIGINT AS age_s
+FROM a WHERE status = 'in_progress' AND started_at < {AS_OF_SQL} - INTERVAL 1 HOUR
+"""
+
+THROUGHPUT_MODEL_SQL = f"""
+WITH a AS ({ATTEMPTS_SQL})
+SELECT migration_type, regr_intercept(y, x) AS intercept_s, regr_slope(y, x) AS seconds_per_row, count(*) AS n
+FROM (SELECT migration_type, rows_migrated::DOUBLE AS x,
+             date_diff('microsecond', started_at, completed_at) / 1e6 AS y
+      FROM a WHERE status = 'completed' AND rows_migrated IS NOT NULL AND completed_at >= started_at)
+GROUP BY migration_type HAVING count(DISTINCT x) >= 2
+"""
+
+NEXT_RUN_PLAN_SQL = f"""
+WITH a AS ({ATTEMPTS_SQL}),
+done AS (SELECT table_name, source_db, source_host,
+                row_number() OVER (PARTITION BY table_name, source_db
+                                   ORDER BY completed_at DESC NULLS LAST, id DESC) AS k
+         FROM a WHERE status = 'completed'),
+newest AS (SELECT table_name, source_db, status,
+                  row_number() OVER (PARTITION BY table_name, source_db
+                                     ORDER BY started_at DESC NULLS LAST, id DESC) AS k FROM a),
+c AS (SELECT table_oid, list(column_name ORDER BY ordinal) AS names FROM catalog_columns
+      WHERE side = 'source'
+        AND lower(column_name) NOT IN ('id', 'created_at', 'updated_at', 'created_on', 'updated_on', 'timestamp')
+        AND NOT regexp_matches(lower(coalesce(column_default, '')),
+                               'nextval|uuid_generate|now\\(\\)|current_timestamp')
+        AND NOT contains(lower(coalesce(data_type, '')), 'serial')
+      GROUP BY table_oid)
+SELECT t.table_oid, t.table_name,
+       CASE WHEN d.source_host = 'pg-src-01.corp.invalid' THEN 'incremental_sync'
+            ELSE 'full_migration' END AS mode,
+       coalesce(n.status <> 'completed', false) AS retry, coalesce(c.names, []) AS compare_columns, k.key_columns
+FROM catalog_tables t
+LEFT JOIN done d ON d.k = 1 AND d.table_name = t.table_name AND d.source_db = t.db_name
+LEFT JOIN newest n ON n.k = 1 AND n.table_name = t.table_name AND n.source_db = t.db_name
+LEFT JOIN c ON c.table_oid = t.table_oid
+LEFT JOIN catalog_keys k ON k.table_oid = t.table_oid AND k.side = 'source'
+WHERE t.side = 'source' AND t.table_type = 'BASE TABLE'
+"""

@@ -62,6 +62,13 @@ def dest_only_rows(spark: SparkSession, root: str) -> DataFrame:
     return delta.dest_only_rows(ws.source(AUDIT), ws.dest(AUDIT), cols, js, keep=("id",))
 
 
+def edited_or_deleted_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Outdated audit rows of the replica: old versions of edited rows, or deleted at the source."""
+    ws = Workspace(spark, root)
+    cols, js = _content(AUDIT)
+    return delta.edited_or_deleted_rows(ws.source(AUDIT), ws.dest(AUDIT), cols, "id", js)
+
+
 def stale_rows(spark: SparkSession, root: str) -> DataFrame:
     """Destination member rows whose key exists in the source with other content."""
     ws = Workspace(spark, root)
@@ -549,6 +556,18 @@ def table_throughput(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     return ledger_ops.table_throughput(Workspace(spark, root).ledger(), as_of)
 
 
+def run_progress(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Percent done, time left and tables in copy of every unfinished run."""
+    return ledger_ops.run_progress(Workspace(spark, root).ledger(), as_of)
+
+
+def next_run_plan(spark: SparkSession, root: str, source_host: str = "pg-src-01.corp.invalid") -> DataFrame:
+    """Mode, retry flag, compared columns and key of every source table's next copy."""
+    ws = Workspace(spark, root)
+    return ledger_ops.next_run_plan(ws.catalog("tables"), ws.catalog("columns"), ws.catalog("keys"),
+                                    ws.ledger(), source_host)
+
+
 def run_rollup(spark: SparkSession, root: str) -> DataFrame:
     """Per-run progress, throughput and success rate."""
     return ledger_ops.run_rollup(Workspace(spark, root).ledger())

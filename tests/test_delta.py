@@ -1,5 +1,5 @@
 import os
-from collections import Counter
+from collections import Counter, defaultdict
 
 import pytest
 
@@ -191,3 +191,22 @@ def test_enum_violations_match_row_model(spark, root):
     got = {(r["table_name"], r["column_name"], r["value"]): r["rows"]
            for r in jobs.enum_violations(spark, root).collect()}
     assert got == dict(expected)
+
+
+def test_outdated_rows_are_edited_or_deleted(spark, root):
+    columns = sorted(AUDIT_KINDS)
+    source = {row_key(r, AUDIT_KINDS) for r in load(os.path.join(root, "audit_src.parquet"))}
+    partners = defaultdict(set)
+    for key in source:
+        for i in range(len(columns)):
+            partners[i, key[:i] + key[i + 1:]].add(key)
+    want = []
+    for r in load(os.path.join(root, "audit_dst.parquet")):
+        key = row_key(r, AUDIT_KINDS)
+        if key not in source:
+            changed = [c for i, c in enumerate(columns) if (i, key[:i] + key[i + 1:]) in partners]
+            want.append((r["id"], "edited" if changed else "deleted", tuple(changed)))
+    got = [(r["id"], r["fate"], tuple(r["changed_columns"]))
+           for r in jobs.edited_or_deleted_rows(spark, root).collect()]
+    assert sorted(got, key=repr) == sorted(want, key=repr)
+    assert {fate for _, fate, _ in want} == {"edited", "deleted"}

@@ -32,6 +32,15 @@ CASES = {
     "sync_state": (jobs.sync_state, compare.SYNC_STATE_SQL),
     "missing_indexes": (jobs.missing_indexes, compare.MISSING_INDEXES_SQL),
     "missing_foreign_keys": (jobs.missing_foreign_keys, compare.MISSING_FOREIGN_KEYS_SQL),
+    "table_status": (jobs.table_status, compare.TABLE_STATUS_SQL),
+    "enum_diff": (jobs.enum_diff, compare.ENUM_DIFF_SQL),
+    "compare_summary": (jobs.compare_summary, compare.COMPARE_SUMMARY_SQL),
+    "table_throughput": (jobs.table_throughput, ledger.TABLE_THROUGHPUT_SQL),
+    "run_rollup": (jobs.run_rollup, ledger.RUN_ROLLUP_SQL),
+    "run_progress": (jobs.run_progress, ledger.RUN_PROGRESS_SQL),
+    "next_run_plan": (jobs.next_run_plan, ledger.NEXT_RUN_PLAN_SQL),
+    "stuck_runs": (jobs.stuck_runs, ledger.STUCK_RUNS_SQL),
+    "throughput_model": (jobs.throughput_model, ledger.THROUGHPUT_MODEL_SQL),
     "column_diff": (jobs.column_diff, compare.COLUMN_DIFF_SQL),
     "impact_full": (jobs.impact_full, impact.IMPACT_FULL_SQL),
     "key_delta": (jobs.key_delta, delta.KEY_DELTA_SQL),
