@@ -70,10 +70,13 @@ def _without_each(df: DataFrame, columns: Sequence[str], json_columns: Sequence[
     A row's digest is the exclusive or of its columns' digests, so leaving a column
     out takes one more operation, not another pass over the row.
     """
-    texts = zip(columns, normalized_columns(df, columns, json_columns), strict=True)
-    hashes = F.array(*[F.transform(F.array(text), lambda t, c=c: F.struct(
-        F.lit(c).alias("column_name"), F.xxhash64(F.lit(1), F.lit(c), t).alias("a"),
-        F.xxhash64(F.lit(2), F.lit(c), t).alias("b")))[0] for c, text in texts])
+    def hashed(name: str, text: Column) -> Column:
+        return F.transform(F.array(text), lambda t: F.struct(
+            F.lit(name).alias("column_name"), F.xxhash64(F.lit(1), F.lit(name), t).alias("a"),
+            F.xxhash64(F.lit(2), F.lit(name), t).alias("b")))[0]
+
+    texts = normalized_columns(df, columns, json_columns)
+    hashes = F.array(*[hashed(name, text) for name, text in zip(columns, texts, strict=True)])
 
     def xor(x: Column, y: Column) -> list[Column]:
         return [x[k].bitwiseXOR(y[k]).alias(k) for k in ("a", "b")]
