@@ -1,13 +1,15 @@
 """Documents that contain test items of a benchmark, copied or edited.
 
-An item's rarest word triples are its seeds.  Where a document holds a seed, the passage
-around it is aligned with the item by Smith-Waterman, word by word.  The share of the
-best possible alignment score tells copies with changed, missing or added words from
-passages that only share a phrase.
+Where a document holds enough of an item's word pairs close together, that stretch is
+aligned with the item by Smith-Waterman, word by word.  The share of the best possible
+alignment score tells copies with changed, missing or added words from passages that only
+share a phrase.  How many pairs are enough follows from the score (see `least_pairs`), so
+no copy is passed over, however its edits are spread.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,9 +20,7 @@ from pyspark.sql import functions as F
 from syncwright.llm.tables import read_table, stored
 from syncwright.llm.wordhash import gram_hashes, text_bytes, text_slices, word_hashes
 
-SEED_WORDS = 3
-#: Seeds per item passage: with one word in five changed, one misses all with odds below 1 in 10,000.
-SEEDS = 16
+SEED_WORDS = 2
 LEAST_WORDS = 8
 #: Longer items are compared in passages of this many words, each half over the last.
 PASSAGE = 100
@@ -43,27 +43,48 @@ def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return word_hashes(plain)
 
 
-def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each item's passages: their word hashes and the hashes of their triples."""
-    for batch in batches:
-        words, starts = _words(batch["text"])
-        out: dict[str, list] = {"item_id": [], "passage": [], "words": [], "grams": []}
-        for item, a, b in zip(batch["item_id"].to_pylist(), starts[:-1].tolist(), starts[1:].tolist(), strict=True):
-            if b - a < LEAST_WORDS:
-                continue
-            for k, begin in enumerate(range(a, max(a + 1, b - PASSAGE // 2), PASSAGE // 2)):
-                part = words[begin : min(b, begin + PASSAGE)]
-                out["item_id"].append(item)
-                out["passage"].append(k)
-                out["words"].append(part.tobytes())
-                out["grams"].append(gram_hashes(part, SEED_WORDS).view(np.int64))
-        yield pa.record_batch({
-            "item_id": pa.array(out["item_id"], pa.int64()), "passage": pa.array(out["passage"], pa.int32()),
-            "words": pa.array(out["words"], pa.binary()), "grams": pa.array(out["grams"], pa.list_(pa.int64()))})
+def least_pairs(size: int, similarity: float) -> int:
+    """Pairs of neighbouring words that any copy shares with a passage of `size` words.
+
+    With m words matched and x words changed, missing or added, the score is 2m - x, at
+    least 2 * similarity * size.  The x edits leave at most x + 1 runs of matched words,
+    and so at least m - x - 1 pairs, which is least where m = size.
+    """
+    return max(1, math.ceil((2 * similarity - 1) * size - 1 - 1e-9))
+
+
+def longest_copy(size: int, similarity: float) -> int:
+    """Words that a copy of a passage of `size` words takes up at most: m + x, as above."""
+    return math.ceil((3 - 2 * similarity) * size)
+
+
+def _passages(similarity: float):
+    """Each item's passages: their word hashes, the hashes of their word pairs, how many of
+    these a copy shares and how long it may be."""
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words, starts = _words(batch["text"])
+            out: dict[str, list] = {"item_id": [], "passage": [], "words": [], "grams": [], "shared": [], "reach": []}
+            for item, a, b in zip(batch["item_id"].to_pylist(), starts[:-1].tolist(), starts[1:].tolist(), strict=True):
+                if b - a < LEAST_WORDS:
+                    continue
+                for k, begin in enumerate(range(a, max(a + 1, b - PASSAGE // 2), PASSAGE // 2)):
+                    part = words[begin : min(b, begin + PASSAGE)]
+                    out["item_id"].append(item)
+                    out["passage"].append(k)
+                    out["words"].append(part.tobytes())
+                    out["grams"].append(gram_hashes(part, SEED_WORDS).view(np.int64))
+                    out["shared"].append(least_pairs(len(part), similarity))
+                    out["reach"].append(longest_copy(len(part), similarity))
+            yield pa.record_batch({
+                "item_id": pa.array(out["item_id"], pa.int64()), "passage": pa.array(out["passage"], pa.int32()),
+                "words": pa.array(out["words"], pa.binary()), "grams": pa.array(out["grams"], pa.list_(pa.int64())),
+                "shared": pa.array(out["shared"], pa.int32()), "reach": pa.array(out["reach"], pa.int32())})
+    return cut
 
 
 def _hits(marks):
-    """Where documents hold a triple that is marked in the filter."""
+    """Where documents hold a word pair that is marked in the filter."""
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for batch in text_slices(whole):
@@ -99,24 +120,34 @@ def align(items: list[np.ndarray], texts: list[np.ndarray]) -> np.ndarray:
     return best / (MATCH * size)
 
 
-def _aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for whole in batches:
-        for batch in text_slices(whole):
-            words, starts = _words(batch["text"])
-            found: list[tuple] = []
-            for row, places in enumerate(batch["places"].to_pylist()):
-                text = words[starts[row] : starts[row + 1]]
-                for p in places:
-                    item = np.frombuffer(p["words"], np.uint64)
-                    begin = max(0, p["begin"])
-                    found.append((batch["id"][row].as_py(), p["item_id"], begin, item, text[begin : p["end"]]))
-            found.sort(key=lambda f: len(f[4]))
-            for k in range(0, len(found), _PAIRS):
-                part = found[k : k + _PAIRS]
-                share = align([f[3] for f in part], [f[4] for f in part])
-                yield pa.record_batch({
-                    "id": pa.array([f[0] for f in part], pa.int64()), "item_id": pa.array([f[1] for f in part], pa.int64()),
-                    "similarity": share, "word": pa.array([f[2] for f in part], pa.int64())})
+def _begin(item: np.ndarray, text: np.ndarray) -> int:
+    """Where in the text the item begins, by the shift that matches most words."""
+    at, place = np.nonzero(text[:, None] == item)
+    return max(0, int(np.bincount(at - place + len(item)).argmax()) - len(item))
+
+
+def _aligned(similarity: float):
+    """The items that each text's places hold."""
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for batch in text_slices(whole):
+                words, starts = _words(batch["text"])
+                found: list[tuple] = []
+                for row, places in enumerate(batch["places"].to_pylist()):
+                    text = words[starts[row] : starts[row + 1]]
+                    for p in places:
+                        item = np.frombuffer(p["words"], np.uint64)
+                        found.append((batch["id"][row].as_py(), p["item_id"], p["begin"], item, text[p["begin"] : p["end"]]))
+                found.sort(key=lambda f: len(f[4]))
+                for k in range(0, len(found), _PAIRS):
+                    part = found[k : k + _PAIRS]
+                    share = align([f[3] for f in part], [f[4] for f in part])
+                    held = np.flatnonzero(share >= similarity)
+                    part = [part[j] for j in held]
+                    yield pa.record_batch({
+                        "id": pa.array([f[0] for f in part], pa.int64()), "item_id": pa.array([f[1] for f in part], pa.int64()),
+                        "similarity": share[held], "word": pa.array([f[2] + _begin(f[3], f[4]) for f in part], pa.int64())})
+    return find
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", text: str = "text",
@@ -126,14 +157,15 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id",
 
     benchmark has item_id and text.  Words are compared without case and ASCII
     punctuation.  Items of fewer than LEAST_WORDS words are left out: too short to tell a
-    copy.  Null and empty texts match nothing, and repeated rows count once.
+    copy.  Null and empty texts match nothing, and repeated rows count once.  Every copy is
+    found for a similarity above 0.57; below it, copies may share no two neighbouring words.
     """
     spark = docs.sparkSession
     items = benchmark.select(F.col("item_id").cast("long"), "text").mapInArrow(
-        _passages, "item_id long, passage int, words binary, grams array<long>")
+        _passages(similarity), "item_id long, passage int, words binary, grams array<long>, shared int, reach int")
     items = stored(items.distinct(), "items")
-    grams = items.select("item_id", "passage", F.posexplode("grams").alias("place", "gram"))
-    # The filter has a fixed size; a large benchmark only lets more triples through to the join.
+    grams = items.select("item_id", "passage", "shared", "reach", F.posexplode("grams").alias("place", "gram"))
+    # The filter has a fixed size; a large benchmark only lets more pairs through to the join.
     slots = grams.select(F.shiftrightunsigned("gram", 64 - FILTER_BITS).alias("slot")).distinct().toArrow()["slot"]
     marks = np.zeros(1 << FILTER_BITS, bool)
     marks[slots.to_numpy()] = True
@@ -141,25 +173,31 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id",
     docs = docs.select(F.col(doc_id).cast("long").alias("id"), F.xxhash64(text).alias("print"), F.col(text).alias("text"))
     hits = stored(docs.mapInArrow(_hits(shared), "id long, print long, gram long, at long"), "hits")
 
+    # A copy shares at least `shared` of a passage's pairs.  Without the `spare` most common
+    # ones, it still shares all but `spare` of that number.
     common = hits.groupBy("gram").count()
-    rare = grams.join(common, "gram").groupBy("item_id", "passage").agg(
-        F.slice(F.array_sort(F.collect_list(F.struct("count", "place", "gram"))), 1, SEEDS).alias("seeds"))
-    seeds = stored(rare.select("item_id", "passage", F.explode("seeds").alias("seed"))
-                   .select("item_id", "passage", "seed.place", "seed.gram"), "seeds")
-    # Hits on one diagonal, give or take some words, belong to one copy.
-    size = F.length("words") / 8
-    pad = F.ceil(size / 4).cast("long")
+    spare = F.floor(F.col("shared") / 2).cast("int")
+    rare = grams.join(common, "gram").groupBy("item_id", "passage", "shared", "reach").agg(
+        F.array_sort(F.collect_list(F.struct("count", "place", "gram"))).alias("seeds"))
+    seeds = stored(
+        rare.where(F.size("seeds") >= F.col("shared"))
+        .select("item_id", "passage", "reach", (F.col("shared") - spare).alias("needed"),
+                F.explode(F.slice("seeds", F.lit(1), F.size("seeds") - spare)).alias("seed"))
+        .select("item_id", "passage", "reach", "needed", "seed.gram"), "seeds")
+    # Windows of twice the longest copy, each half over the last: one of them holds all of it.
+    window = F.floor(F.col("at") / F.col("reach"))
     near = hits.join(seeds, "gram").select(
-        "id", "print", "item_id", "passage", F.floor((F.col("at") - F.col("place")) / 16).alias("diagonal")).distinct()
-    begin = F.col("diagonal") * 16 - pad
+        "id", "print", "item_id", "passage", "needed", F.explode(F.sequence(F.greatest(window - 1, F.lit(0)), window)).alias("window"))
+    near = near.groupBy("id", "print", "item_id", "passage", "needed", "window").count().where("count >= needed")
+    begin = F.col("window") * F.col("reach")
     places = near.join(items, ["item_id", "passage"]).select(
-        "id", "print", F.struct("item_id", "words", begin.alias("begin"),
-                                (F.col("diagonal") * 16 + 16 + size + pad).cast("long").alias("end")).alias("place"))
+        "id", "print", F.struct("item_id", "words", begin.alias("begin"), (begin + 2 * F.col("reach")).alias("end")).alias("place"))
     places = places.groupBy("id", "print").agg(F.collect_list("place").alias("places"))
     joined = docs.join(places.withColumnsRenamed({"id": "of", "print": "of_print"}),
                        F.col("id").eqNullSafe(F.col("of")) & (F.col("print") == F.col("of_print")))
-    scores = joined.select("id", "text", "places").mapInArrow(_aligned, "id long, item_id long, similarity double, word long")
-    return scores.where(F.col("similarity") >= similarity).groupBy(F.col("id").alias(doc_id), "item_id").agg(
+    scores = joined.select("id", "text", "places").mapInArrow(
+        _aligned(similarity), "id long, item_id long, similarity double, word long")
+    return scores.groupBy(F.col("id").alias(doc_id), "item_id").agg(
         F.max("similarity").alias("similarity"), F.max_by("word", F.struct("similarity", -F.col("word"))).alias("word"))
 
 

@@ -154,3 +154,21 @@ def test_copied_and_edited_benchmark_items_are_found(spark):
     assert {(r["doc_id"], r["item_id"]) for r in found} == expected
     assert decontaminate.contaminated(frame(spark, []), benchmark).count() == 0
     assert decontaminate.contaminated(frame(spark, docs), benchmark.limit(0)).count() == 0
+
+
+def test_edited_copies_are_found_beside_intact_ones(spark):
+    rng = random.Random(7)
+    items = [sentence(rng, 40).split() for _ in range(6)]
+    docs = []
+    for item in items:
+        scattered = ["changed" if k % 6 == 3 else w for k, w in enumerate(item)]
+        apart = [x for k, w in enumerate(item) for x in ((w, "added") if k % 2 else (w,))]
+        half = [w if k % 3 else "changed" for k, w in enumerate(item)]
+        docs += [[*sentence(rng, rng.randint(0, 90)).split(), *copy, *sentence(rng, 20).split()] for copy in (item, scattered, apart, half)]
+    expected = {(d, i): share for d, doc in enumerate(docs) for i, item in enumerate(items)
+                if (share := _smith_waterman(item, doc)) >= decontaminate.SIMILARITY}
+    assert len(expected) == 18
+    found = decontaminate.contaminated(
+        spark.createDataFrame([(k, " ".join(d)) for k, d in enumerate(docs)], "doc_id long, text string"),
+        spark.createDataFrame([(k, " ".join(i)) for k, i in enumerate(items)], "item_id long, text string")).collect()
+    assert {(r["doc_id"], r["item_id"]): r["similarity"] for r in found} == expected
