@@ -21,6 +21,7 @@ from syncwright.llm.tables import read_table, stored
 from syncwright.llm.wordhash import gram_hashes, text_bytes, text_slices, word_hashes
 
 SEED_WORDS = 2
+#: Shorter items are searched as exact word sequences: an edit leaves too little to tell a copy.
 LEAST_WORDS = 8
 #: Longer items are compared in passages of this many words, each half over the last.
 PASSAGE = 100
@@ -59,44 +60,47 @@ def longest_copy(size: int, similarity: float) -> int:
 
 
 def _passages(similarity: float):
-    """Each item's passages: their word hashes, the hashes of their word pairs, how many of
-    these a copy shares and how long it may be."""
+    """Each item's passages: their word hashes, the hashes of their word pairs (or of all
+    words of a short item), how many of these a copy shares and how long it may be."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             words, starts = _words(batch["text"])
-            out: dict[str, list] = {"item_id": [], "passage": [], "words": [], "grams": [], "shared": [], "reach": []}
+            out: dict[str, list] = {"item_id": [], "passage": [], "words": [], "grams": [], "size": [], "shared": [], "reach": []}
             for item, a, b in zip(batch["item_id"].to_pylist(), starts[:-1].tolist(), starts[1:].tolist(), strict=True):
-                if b - a < LEAST_WORDS:
+                if a == b:
                     continue
+                size = SEED_WORDS if b - a >= LEAST_WORDS else b - a
                 for k, begin in enumerate(range(a, max(a + 1, b - PASSAGE // 2), PASSAGE // 2)):
                     part = words[begin : min(b, begin + PASSAGE)]
                     out["item_id"].append(item)
                     out["passage"].append(k)
                     out["words"].append(part.tobytes())
-                    out["grams"].append(gram_hashes(part, SEED_WORDS).view(np.int64))
-                    out["shared"].append(least_pairs(len(part), similarity))
+                    out["grams"].append(gram_hashes(part, size).view(np.int64))
+                    out["size"].append(size)
+                    out["shared"].append(least_pairs(len(part), similarity) if b - a >= LEAST_WORDS else 1)
                     out["reach"].append(longest_copy(len(part), similarity))
             yield pa.record_batch({
                 "item_id": pa.array(out["item_id"], pa.int64()), "passage": pa.array(out["passage"], pa.int32()),
                 "words": pa.array(out["words"], pa.binary()), "grams": pa.array(out["grams"], pa.list_(pa.int64())),
-                "shared": pa.array(out["shared"], pa.int32()), "reach": pa.array(out["reach"], pa.int32())})
+                "size": pa.array(out["size"], pa.int32()), "shared": pa.array(out["shared"], pa.int32()), "reach": pa.array(out["reach"], pa.int32())})
     return cut
 
 
-def _hits(marks):
-    """Where documents hold a word pair that is marked in the filter."""
+def _hits(marks, sizes: list[int]):
+    """Where documents hold a sequence of one of the sizes that is marked in the filter."""
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for batch in text_slices(whole):
                 words, starts = _words(batch["text"])
-                grams = gram_hashes(words, SEED_WORDS)
-                at = np.flatnonzero(marks.value[(grams >> np.uint64(64 - FILTER_BITS)).astype(np.int64)])
-                row = np.searchsorted(starts, at, "right") - 1
-                whole_gram = at + SEED_WORDS <= starts[row + 1]
-                at, row = at[whole_gram], row[whole_gram]
-                yield pa.record_batch({
-                    "id": batch["id"].take(pa.array(row)), "print": batch["print"].take(pa.array(row)),
-                    "gram": grams[at].view(np.int64), "at": at - starts[row]})
+                for size in sizes:
+                    grams = gram_hashes(words, size)
+                    at = np.flatnonzero(marks.value[(grams >> np.uint64(64 - FILTER_BITS)).astype(np.int64)])
+                    row = np.searchsorted(starts, at, "right") - 1
+                    whole_gram = at + size <= starts[row + 1]
+                    at, row = at[whole_gram], row[whole_gram]
+                    yield pa.record_batch({
+                        "id": batch["id"].take(pa.array(row)), "print": batch["print"].take(pa.array(row)),
+                        "gram": grams[at].view(np.int64), "at": at - starts[row]})
     return find
 
 
@@ -156,22 +160,22 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id",
     (where the passage begins, about).
 
     benchmark has item_id and text.  Words are compared without case and ASCII
-    punctuation.  Items of fewer than LEAST_WORDS words are left out: too short to tell a
-    copy.  Null and empty texts match nothing, and repeated rows count once.  Every copy is
+    punctuation.  Items of fewer than LEAST_WORDS words are found where all their words
+    stand unedited.  Null and empty texts match nothing, and repeated rows count once.  Every copy is
     found for a similarity above 0.57; below it, copies may share no two neighbouring words.
     """
     spark = docs.sparkSession
     items = benchmark.select(F.col("item_id").cast("long"), "text").mapInArrow(
-        _passages(similarity), "item_id long, passage int, words binary, grams array<long>, shared int, reach int")
+        _passages(similarity), "item_id long, passage int, words binary, grams array<long>, size int, shared int, reach int")
     items = stored(items.distinct(), "items")
-    grams = items.select("item_id", "passage", "shared", "reach", F.posexplode("grams").alias("place", "gram"))
+    grams = items.select("item_id", "passage", "size", "shared", "reach", F.posexplode("grams").alias("place", "gram"))
     # The filter has a fixed size; a large benchmark only lets more pairs through to the join.
-    slots = grams.select(F.shiftrightunsigned("gram", 64 - FILTER_BITS).alias("slot")).distinct().toArrow()["slot"]
+    slots = grams.select(F.shiftrightunsigned("gram", 64 - FILTER_BITS).alias("slot"), "size").distinct().toArrow()
     marks = np.zeros(1 << FILTER_BITS, bool)
-    marks[slots.to_numpy()] = True
+    marks[slots["slot"].to_numpy()] = True
     shared = spark.sparkContext.broadcast(marks)
     docs = docs.select(F.col(doc_id).cast("long").alias("id"), F.xxhash64(text).alias("print"), F.col(text).alias("text"))
-    hits = stored(docs.mapInArrow(_hits(shared), "id long, print long, gram long, at long"), "hits")
+    hits = stored(docs.mapInArrow(_hits(shared, slots["size"].unique().to_pylist()), "id long, print long, gram long, at long"), "hits")
 
     # A copy shares at least `shared` of a passage's pairs.  Without the `spare` most common
     # ones, it still shares all but `spare` of that number.

@@ -172,3 +172,12 @@ def test_edited_copies_are_found_beside_intact_ones(spark):
         spark.createDataFrame([(k, " ".join(d)) for k, d in enumerate(docs)], "doc_id long, text string"),
         spark.createDataFrame([(k, " ".join(i)) for k, i in enumerate(items)], "item_id long, text string")).collect()
     assert {(r["doc_id"], r["item_id"]): r["similarity"] for r in found} == expected
+
+
+def test_short_benchmark_items_are_found_as_exact_sequences(spark):
+    items = [(1, "Who wrote Hamlet?"), (2, "Photosynthesis"), (3, "name the seven seas of the world"), (4, "?!"), (5, None)]
+    docs = [(1, "quiz: who wrote hamlet"), (2, "who once wrote hamlet"), (3, "on photosynthesis, and who wrote"), (4, "hamlet"),
+            (5, "First, name the seven seas of the world."), (6, "name the seven seas of this world")]
+    found = decontaminate.contaminated(
+        spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {tuple(r) for r in found} == {(1, 1, 1.0, 1), (3, 2, 1.0, 1), (5, 3, 1.0, 1)}
