@@ -48,7 +48,7 @@ def anchored_runs(texts: pa.Array, length: int) -> Iterator[dict[str, np.ndarray
         padded = np.zeros(len(anchor) + 2 * (width - 1), np.uint64)
         padded[width - 1 : width - 1 + len(anchor)] = np.where(whole, anchor, 0)
         chosen = np.flatnonzero(_extreme(padded, width, np.maximum) == seeds)
-        twin = (seeds[chosen[:-1]] == seeds[chosen[1:]]) & (np.diff(chosen) < width)
+        twin = (seeds[chosen[:-1]] == seeds[chosen[1:]]) & (np.diff(chosen) <= width)
         left, right = chosen[:-1][twin], chosen[1:][twin]
 
         fresh = np.ones(len(anchor), bool)

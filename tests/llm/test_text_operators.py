@@ -60,6 +60,14 @@ def test_repeated_passages_match_a_count_of_all_windows(spark, monkeypatch, inde
     assert len(rows) == docs.count()
 
 
+def test_a_passage_repeated_at_the_distance_of_one_anchor_per_window(spark):
+    line = sentence(random.Random(8), 60)[: 200 - 15 - 1] + "\n"
+    docs = spark.createDataFrame([(1, line * 3)], "doc_id long, text string")
+    row = repeats.remove_repeats(docs).select("cut.n_bytes", "cut.n_removed", "cut.n_spans", "cut.kept_sha256").first()
+    assert [tuple(row)] == _without_repeats([line * 3], 200)
+    assert row["n_removed"] == 555
+
+
 def _measured(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
     lines = [line for line in (text or "").split("\n") if re.search(r"[^\x20\x09-\x0D]", line)]
