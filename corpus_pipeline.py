@@ -16,13 +16,25 @@ from syncwright.llm.tables import read_table, stored
 
 #: A text is in a language if it contains this share of the text's n-grams.
 LEAST_LANGUAGE_SCORE = 0.3
+#: With fewer n-grams, a text in a known language can miss that share by chance.
+LEAST_LANGUAGE_GRAMS = 10
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents in no language that the labelled ones teach; fill in missing labels."""
-    found = docs.withColumn("_found", langid.language_of(spark, langid.fit(docs)))
-    known = (F.col("_found.lang_pred") != langid.UNKNOWN) & (F.col("_found.score") >= LEAST_LANGUAGE_SCORE)
-    return found.where(known).withColumn("lang", F.coalesce("lang", "_found.lang_pred")).select(docs.columns)
+    """Drop documents in no language that the labelled ones teach; fill in missing labels.
+
+    Texts with letters but too few n-grams to judge stay as they are, and so do all
+    documents if none has a label.  Texts without a letter go.
+    """
+    filters = langid.fit(docs)
+    if not filters.languages:
+        return docs
+    found = docs.withColumn("_found", langid.language_of(spark, filters))
+    known = F.col("_found.score") >= LEAST_LANGUAGE_SCORE
+    letters = F.trim(F.regexp_replace("text", r"[\x00-@\[-`{-\x7F]+", " "))
+    short = F.octet_length(letters) < LEAST_LANGUAGE_GRAMS + langid.GRAM - 1
+    kept = found.where((F.col("_found.lang_pred") != langid.UNKNOWN) & (known | short))
+    return kept.withColumn("lang", F.coalesce("lang", F.when(known, F.col("_found.lang_pred")))).select(docs.columns)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
