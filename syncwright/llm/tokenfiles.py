@@ -39,11 +39,8 @@ def _write(definition, folder: str, end_id: int, width: int):
             for whole in batches:
                 for batch in text_slices(whole):
                     ids, starts = encode(batch["text"])
-                    if (ids == end_id).any():
-                        # A text that spells out the separator must not end early.
-                        row = np.searchsorted(starts, np.flatnonzero(ids == end_id), "right") - 1
-                        starts = starts - np.searchsorted(row, np.arange(len(starts)))
-                        ids = ids[ids != end_id]
+                    if (ids == end_id).any() or ids.max(initial=0) >= 256**width:
+                        raise ValueError(f"a text gives the end id {end_id} or an id of more than {width} bytes")
                     data = np.insert(ids, starts[1:], end_id).astype(TYPES[width])
                     file.write(data.tobytes())
                     yield pa.record_batch({
@@ -58,8 +55,8 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int,
     """Write one token file per partition; returns which document (id) is at which place
     (file, ordinal).
 
-    `width` is the bytes per id.  A null text is an empty document.  Separators that a
-    text itself spells out are left out.
+    `width` is the bytes per id.  end_id must be one that no text gives, such as an unused
+    one.  A null text is an empty document.
     """
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer).read_text())
     rows = docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text"))
@@ -118,7 +115,7 @@ def count_tokens(files: DataFrame, end_id: int, width: int = 2, block_tokens: in
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Write all documents to flat token files and count each one's tokens from the files."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    end_id = 49407
+    end_id = 0xFFFF  # the vocabulary has fewer ids
     places = write_token_files(read_table(spark, folder, "documents"), scratch_path(spark, "tokens"), tokenizer, end_id)
     counts = count_tokens(places, end_id)
     return places.join(counts, ["file", "ordinal"]).select(F.col("id").alias("doc_id"), "n_tokens", "start")

@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 
 from syncwright.llm.wordhash import text_bytes, word_hashes
 
-#: A worker forgets its words when it holds more, at some 40 bytes each.
+#: A worker that holds more words, at some 40 bytes each, forgets those it met once.
 _MOST_WORDS = 600_000
 
 
@@ -31,20 +31,27 @@ class TextEncoder:
 
     def __init__(self, definition: str) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
-        self._forget()
+        # Hashes of the words met so far, in order, whether they came again, and where their
+        # ids lie in _ids.
+        self._words, self._again, self._ids = np.empty(0, np.uint64), np.empty(0, bool), np.empty(0, np.uint32)
+        self._first, self._size = np.empty(0, np.int64), np.empty(0, np.int64)
         probe = "One two's\n\n 3 four."
         alone = [i for word in probe.split() for i in self._one(word)]
         self._by_word = alone == self._one(probe)
 
     def _forget(self) -> None:
-        # Hashes of the words met so far, in order, and where their ids lie in _ids.
-        self._words, self._ids = np.empty(0, np.uint64), np.empty(0, np.uint32)
-        self._first, self._size = np.empty(0, np.int64), np.empty(0, np.int64)
+        kept = np.flatnonzero(self._again)
+        if len(kept) > _MOST_WORDS // 2:
+            kept = kept[::2]
+        self._ids = gathered(self._ids, self._first[kept], self._size[kept])
+        self._words, self._size = self._words[kept], self._size[kept]
+        self._first = np.cumsum(self._size) - self._size
+        self._again = np.zeros(len(kept), bool)
 
     def _one(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
 
-    def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
+    def _learn(self, hashes: np.ndarray, again: np.ndarray, words: list[str]) -> None:
         ids, sizes = [], []
         for k in range(0, len(words), 2048):  # an encoding takes far more memory than its ids
             found = [e.ids for e in self._tokenizer.encode_batch_fast(words[k : k + 2048], add_special_tokens=False)]
@@ -55,6 +62,7 @@ class TextEncoder:
         self._first = np.insert(self._first, place, len(self._ids) + np.cumsum(size) - size)
         self._size = np.insert(self._size, place, size)
         self._words = np.insert(self._words, place, hashes)
+        self._again = np.insert(self._again, place, again)
         self._ids = np.concatenate([self._ids, *ids])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -68,12 +76,14 @@ class TextEncoder:
         if len(self._words) > _MOST_WORDS:
             self._forget()
         place = np.searchsorted(self._words, words)
-        new = np.flatnonzero(np.append(self._words, np.uint64(0))[place] != words)
+        known = np.append(self._words, np.uint64(0))[place] == words
+        self._again[place[known]] = True
+        new = np.flatnonzero(~known)
         if len(new):
             data = text_bytes(texts)[0].tobytes()
-            hashes, example = np.unique(words[new], return_index=True)
+            hashes, example, times = np.unique(words[new], return_index=True, return_counts=True)
             example = new[example]
-            self._learn(hashes, [data[a:b].decode() for a, b in zip(first[example].tolist(), last[example].tolist(), strict=True)])
+            self._learn(hashes, times > 1, [data[a:b].decode() for a, b in zip(first[example].tolist(), last[example].tolist(), strict=True)])
             place = np.searchsorted(self._words, words)
         size = self._size[place]
         ends = np.concatenate([[0], np.cumsum(size)])

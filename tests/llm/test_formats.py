@@ -2,6 +2,7 @@
 
 import os
 import zlib
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -9,7 +10,7 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from syncwright.llm import chat, packing, tokenfiles, warc
+from syncwright.llm import chat, packing, tokenfiles, tokens, warc
 from syncwright.llm.tokens import TextEncoder
 from tests.llm.corpora import documents, frame
 
@@ -125,3 +126,23 @@ def test_pipeline_stages_keep_columns_and_clean_documents(spark):
     assert 0.8 * before < docs.count() <= before
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, folder)
     assert packed.select("doc_id").distinct().count() == docs.count()
+
+
+def test_texts_that_spell_out_the_separator_keep_all_tokens(spark, tmp_path, vocabulary):
+    rows = [(1, "one <|endoftext|> two"), (2, "three")]
+    places = tokenfiles.write_token_files(frame(spark, rows), str(tmp_path / "tokens"), vocabulary, 0xFFFF)
+    counts = places.join(tokenfiles.count_tokens(places, 0xFFFF), ["file", "ordinal"])
+    whole = Tokenizer.from_file(vocabulary)
+    wanted = {i: len(whole.encode(t, add_special_tokens=False).ids) for i, t in rows}
+    assert {r["id"]: r["n_tokens"] for r in counts.where("id is not null").collect()} == wanted
+
+
+def test_words_are_encoded_alike_after_others_were_forgotten(monkeypatch, vocabulary):
+    monkeypatch.setattr(tokens, "_MOST_WORDS", 20)
+    encoder = tokens.TextEncoder(Path(vocabulary).read_text())
+    whole = Tokenizer.from_file(vocabulary)
+    for k in range(12):
+        texts = [f"common word{k} other{k % 3} common", f"rare{k * 7} and more of x{k}"]
+        ids, starts = encoder.encode(pa.array(texts))
+        for text, a, b in zip(texts, starts[:-1], starts[1:], strict=True):
+            assert ids[a:b].tolist() == whole.encode(text, add_special_tokens=False).ids
