@@ -140,8 +140,10 @@ def _aligned(similarity: float):
                 for row, places in enumerate(batch["places"].to_pylist()):
                     text = words[starts[row] : starts[row + 1]]
                     for p in places:
-                        item = np.frombuffer(p["words"], np.uint64)
-                        found.append((batch["id"][row].as_py(), p["item_id"], p["begin"], item, text[p["begin"] : p["end"]]))
+                        item, part = np.frombuffer(p["words"], np.uint64), text[p["begin"] : p["end"]]
+                        # The score counts 2 for each word matched, so a copy matches this share of the item's words.
+                        if np.isin(item, part).mean() >= similarity - 1e-9:
+                            found.append((batch["id"][row].as_py(), p["item_id"], p["begin"], item, part))
                 found.sort(key=lambda f: len(f[4]))
                 for k in range(0, len(found), _PAIRS):
                     part = found[k : k + _PAIRS]
