@@ -11,10 +11,11 @@ import re
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import TimestampNTZType
+from pyspark.sql.types import StructType, TimestampNTZType
 
 from ..functions.normalize import canonical_json, timestamp_text
 from ..functions.rules import is_generated, spark_type
+from ..spec import TableSpec
 
 JSON_TYPES = ("json", "jsonb")
 
@@ -49,6 +50,31 @@ def table_columns(columns: DataFrame, table_name: str, side: str) -> list[dict]:
     return [r.asDict() for r in rows]
 
 
+def declared_specs(schemas: dict[str, StructType], columns: DataFrame, keys: DataFrame | None = None,
+                   side: str = "source") -> dict[str, TableSpec]:
+    """Specs of tables from the schemas of their files and what the catalog declares.
+
+    The catalog says which columns are generated, hold JSON or an enum, and which are
+    the key.  A table it does not list has neither.
+    """
+    named = (F.col("side") == side) & F.col("table_name").isin(*schemas)
+    declared: dict[str, list] = {name: [] for name in schemas}
+    generated = is_generated(F.col("column_name"), F.col("column_default"), F.col("data_type"))
+    for row in columns.where(named).select("table_name", "column_name", F.lower("data_type").alias("data_type"),
+                                           "udt_name", generated.alias("generated")).distinct().collect():
+        if row["column_name"] in schemas[row["table_name"]].names:
+            declared[row["table_name"]].append(row)
+    key = {} if keys is None else {r["table_name"]: tuple(r["key_columns"]) for r in keys.where(named).collect()}
+    return {
+        name: TableSpec(
+            name, schema.simpleString(), key.get(name, ()),
+            tuple(c["column_name"] for c in declared[name] if c["generated"]),
+            tuple(c["column_name"] for c in declared[name] if c["data_type"] in JSON_TYPES),
+            {c["column_name"]: c["udt_name"] for c in declared[name] if c["data_type"] == "user-defined"})
+        for name, schema in schemas.items()
+    }
+
+
 def generated_columns(columns: DataFrame, table_name: str, side: str = "source") -> list[str]:
     """Names of the generated columns of one table by the catalog rule."""
     return [c["column_name"] for c in table_columns(columns, table_name, side) if c["generated"]]

@@ -230,6 +230,30 @@ def chain_cycles(nodes: DataFrame, parents: DataFrame) -> DataFrame:
     return state.join(cyc, "node", "left_semi").select("node", F.col("low").alias("component"))
 
 
+def ancestors(links: DataFrame, start: DataFrame) -> DataFrame:
+    """The nodes of ``start`` and all they lead to, with the fewest links from any start, from 1.
+
+    links has one row per node with at most one parent; parents that are no node lead
+    nowhere.  Every round doubles how far each node sees, so a chain takes as many rounds
+    as its length has binary digits.  A round that finds no new node is the last: whatever
+    lies farther would lead there by a shorter way.
+    """
+    nodes = links.select("node").where(F.col("node").isNotNull())
+    jump = links.join(nodes.withColumnRenamed("node", "parent"), "parent", "left_semi").select("node", "parent")
+    jump = _cut(jump.where(F.col("node").isNotNull()).distinct())
+    found = _cut(start.join(nodes, "node", "left_semi").distinct().withColumn("distance", F.lit(1).cast("bigint")))
+    step, size = 1, found.count()
+    while True:
+        farther = found.join(jump, "node").select(F.col("parent").alias("node"), (F.col("distance") + step).alias("distance"))
+        found = _cut(found.unionByName(farther).groupBy("node").agg(F.min("distance").alias("distance")))
+        reached = found.count()
+        if reached == size:
+            return found
+        size, step = reached, 2 * step
+        far = jump.select(F.col("node").alias("parent"), F.col("parent").alias("farther"))
+        jump = _cut(jump.join(far, "parent").select("node", F.col("farther").alias("parent")).distinct())
+
+
 def load_order(nodes: DataFrame, edges: DataFrame, max_rounds: int | None = None) -> DataFrame:
     """The single parents-first load order: repeatedly the smallest (byte
     order) unplaced node whose parents are all placed; when none is ready,

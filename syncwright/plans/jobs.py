@@ -243,7 +243,7 @@ def conform_schema(spark: SparkSession, root: str) -> DataFrame:
     """Source members cast to the target's declared columns."""
     ws = Workspace(spark, root)
     target = colops.table_columns(ws.catalog("columns"), MEMBERS, "target")
-    return colops.conform_schema(ws.source(MEMBERS), target)
+    return colops.conform_schema(ws.source(MEMBERS), target, drop_generated=False)
 
 
 # ---------------------------------------------------------------- checks

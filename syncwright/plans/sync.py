@@ -10,6 +10,7 @@ attempt writes a start and a finish event to the ledger.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..operators import checks
-from ..operators.columns import drop_auto_columns
+from ..operators.columns import declared_specs, drop_auto_columns
 from ..operators.delta import content_delta, key_delta
 from ..sources import store
 from ..sources.ledger import Ledger
@@ -51,7 +52,7 @@ def _read_source(spark: SparkSession, job: TableJob) -> DataFrame:
 
 
 def _results_frame(spark: SparkSession, rows: list[dict], schema: str) -> DataFrame:
-    names = [part.strip().split(" ")[0] for part in schema.split(",")]
+    names = [part.strip().split(" ")[0] for part in schema.split(", ")]
     return spark.createDataFrame([tuple(r[n] for n in names) for r in rows], schema)
 
 
@@ -142,6 +143,63 @@ def incremental_sync(spark: SparkSession, jobs: list[TableJob], ledger: Ledger,
     return frame
 
 
+@dataclass(frozen=True)
+class StoreTable:
+    """A table of a source store, where its copy lies, and its name in the catalog."""
+
+    name: str
+    source_path: str
+    target_path: str
+    declared: str
+
+
+def _sync_store_table(spark: SparkSession, table: StoreTable, spec: TableSpec | None, ledger: Ledger) -> dict:
+    action = "insert" if store.exists(spark, table.target_path) else "create"
+    attempt = ledger.start(table.declared, "incremental_sync", {"action": action})
+    source_rows = None
+    try:
+        if spec is None:
+            raise store.StoreError(f"{table.source_path} cannot be read")
+        content = spec.content_columns
+        new = store.read_table(spark, table.source_path, spec.schema)
+        source_rows = new.count()
+        if action == "insert":
+            new = content_delta(new, store.read_table(spark, table.target_path, spec.schema), content, spec.json_columns)
+        rows = store.append(new.select(*content), table.target_path)
+    except Exception as exc:
+        ledger.finish(attempt, 0, False, f"{type(exc).__name__}: {exc}")
+        return dict(table_name=table.name, action=action, column_names=spec.content_columns if spec else None,
+                    source_rows=source_rows, rows_appended=0, status="failed")
+    ledger.finish(attempt, rows, True)
+    return dict(table_name=table.name, action=action, column_names=content, source_rows=source_rows,
+                rows_appended=rows, status="completed")
+
+
+def sync_store(spark: SparkSession, tables: list[StoreTable], columns: DataFrame, ledger: Ledger,
+               at_once: int = 4, raise_on_failure: bool = True) -> DataFrame:
+    """Sync every table of a store, with columns as its files and the catalog have them.
+
+    A destination that does not exist is created with all source rows; others gain the
+    rows whose content they lack.  ``at_once`` tables are copied at a time, so that small
+    ones fill the cores that a large one leaves idle.  Each table gains all its new rows
+    or none.  Failed tables are recorded, the others go on, and the run fails at the end.
+    Returns table_name, action, column_names, source_rows, rows_appended, status.
+    """
+    schemas = {}
+    for table in tables:
+        try:
+            schemas[table.declared] = store.table_schema(spark, table.source_path)
+        except Exception:
+            continue  # recorded as failed when its turn comes
+    specs = declared_specs(schemas, columns)
+    with ThreadPoolExecutor(at_once) as pool:
+        results = list(pool.map(lambda t: _sync_store_table(spark, t, specs.get(t.declared), ledger), tables))
+    if raise_on_failure and any(r["status"] == "failed" for r in results):
+        raise SyncFailed("the sync failed for some tables", results)
+    return _results_frame(spark, results, "table_name string, action string, column_names array<string>, "
+                          "source_rows bigint, rows_appended bigint, status string")
+
+
 def delta_table(spark: SparkSession, job: TableJob, ledger: Ledger) -> dict:
     """Append the source rows whose key the destination lacks.
 

@@ -14,11 +14,13 @@ Source and destination tables are read with their declared schemas.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..operators.columns import declared_specs
 from ..session import configure
+from ..sources.catalog import base_tables
 from ..sources.store import read_table
 from ..spec import AUDIT_LOGS, LEDGER, MEMBERS, TableSpec
 
@@ -57,6 +59,13 @@ class Workspace:
         pair = PAIRS[table]
         return self.table(pair.dest, pair.spec.schema)
 
+    def declared_pairs(self) -> dict[str, TablePair]:
+        """The source's base tables that have data here, with the key and columns its catalog declares."""
+        listed = {r["table_name"] for r in base_tables(self.catalog("tables"), "source").select("table_name").collect()}
+        schemas = {name: pair.spec.schema for name, pair in PAIRS.items() if name in listed}
+        specs = declared_specs(schemas, self.catalog("columns"), self.catalog("keys"))
+        return {name: replace(PAIRS[name], spec=spec) for name, spec in specs.items()}
+
     def arrivals(self, name: str) -> str:
         """Glob of the files that make up a table read as a stream.
 

@@ -1,7 +1,8 @@
 """Parquet and JDBC stores.
 
-A Parquet table is a folder with one ``batch=<name>`` folder per load, the first
-one included, which every Parquet reader takes for a partition.  A load is
+A Parquet table is a folder with one ``_load=<name>`` folder per load, the first
+one included, which every Parquet reader takes for a partition: readers that pass no
+schema see a column ``_load`` more.  Tables with such a column are refused.  A load is
 written to a hidden staging folder and published with one rename, so readers see
 all of it or none.  A table that others filled, with files at its top, is appended
 to by Spark's own commit instead, as readers would miss either kind beside the
@@ -20,10 +21,19 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+#: The partition column that names a row's load to plain readers.
+LOAD = "_load"
+
+
 class StoreError(RuntimeError):
     """A store refused or failed an operation."""
 
 
+def load_path(table: str, name: str) -> str:
+    """The folder of one load; ``name`` may be a pattern."""
+    return f"{table.rstrip('/')}/{LOAD}={name}"
+
+
 def _hpath(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -112,6 +122,8 @@ def _reads_from(df: DataFrame, path: str) -> bool:
 
 
 def _counted(df: DataFrame) -> tuple[DataFrame, Observation]:
+    if LOAD in df.columns:
+        raise StoreError(f"a stored table cannot have a column {LOAD}")
     observation = Observation(f"rows_{uuid.uuid4().hex[:16]}")
     return df.observe(observation, F.count(F.lit(1)).alias("rows")), observation
 
@@ -130,7 +142,7 @@ def append(df: DataFrame, path: str, name: str | None = None) -> int:
     if glob_exists(spark, f"{table}/*.parquet"):
         observed.write.mode("append").parquet(path)
         return int(observation.get.get("rows", 0) or 0)
-    final = f"{table}/batch={name or token}"
+    final = load_path(table, name or token)
     if name is not None and exists(spark, final):
         raise StoreError(f"{final} was already appended")
     staging = f"{table}/_staging-{token}"
@@ -160,7 +172,7 @@ def overwrite(df: DataFrame, path: str) -> int:
     staging = f"{parent}/_{name}.staging-{token}"
     observed, observation = _counted(df)
     try:
-        observed.write.mode("errorifexists").parquet(f"{staging}/batch={token}")
+        observed.write.mode("errorifexists").parquet(load_path(staging, token))
     except Exception:
         _remove_own(spark, staging)
         raise
@@ -178,6 +190,40 @@ def overwrite(df: DataFrame, path: str) -> int:
     return rows
 
 
+def replace_files(df: DataFrame, path: str, files: Sequence[str]) -> int:
+    """Put ``df`` in the place of some of a table's files and return the rows written.
+
+    The other files stay as they are.  The new rows are written to a hidden folder
+    first.  Then the old files move to another one, where they stay for rollback, and
+    the new rows take their place; if that fails, the old files are put back.  A reader
+    that lists the table between those moves misses the rows of the files replaced.
+    """
+    spark = df.sparkSession
+    table, token = path.rstrip("/"), uuid.uuid4().hex[:16]
+    staging, aside = f"{table}/_staging-{token}", f"{table}/_replaced-{token}"
+    observed, observation = _counted(df)
+    try:
+        observed.write.mode("errorifexists").parquet(staging)
+    except Exception:
+        _remove_own(spark, staging)
+        raise
+    rows = int(observation.get.get("rows", 0) or 0)
+    ensure_namespace(spark, aside)
+    moved: list[tuple[str, str]] = []
+    try:
+        for k, file in enumerate(files):
+            held = f"{aside}/{k:06d}.parquet"
+            _rename(spark, file, held)
+            moved.append((file, held))
+        _rename(spark, staging, load_path(table, token))
+    except Exception:
+        for file, held in moved:
+            _rename(spark, held, file)
+        _remove_own(spark, staging)
+        raise
+    return rows
+
+
 def ensure_namespace(spark: SparkSession, namespace_path: str) -> None:
     """Create a namespace folder if it is absent."""
     p, fs = _hpath(spark, namespace_path)
@@ -194,7 +240,7 @@ def create_if_absent(spark: SparkSession, path: str, schema: T.StructType) -> bo
     ensure_namespace(spark, parent)
     if exists(spark, path):
         return False
-    spark.createDataFrame([], schema).write.mode("ignore").parquet(f"{path.rstrip('/')}/batch=created")
+    spark.createDataFrame([], schema).write.mode("ignore").parquet(load_path(path, "created"))
     return True
 
 
@@ -205,6 +251,12 @@ def glob_exists(spark: SparkSession, pattern: str) -> bool:
     return found is not None and len(found) > 0
 
 
+def table_names(spark: SparkSession, root: str) -> list[str]:
+    """Names of the tables that a folder holds as ``<name>.parquet``."""
+    p, fs = _hpath(spark, f"{root.rstrip('/')}/*.parquet")
+    return sorted(f.getPath().getName().removesuffix(".parquet") for f in fs.globStatus(p) or [])
+
+
 def table_schema(spark: SparkSession, path: str) -> T.StructType:
     """Schema stored in the table's files (used to describe an existing table)."""
     return spark.read.option("recursiveFileLookup", "true").parquet(path).schema

@@ -49,7 +49,7 @@ def ledger_status_stream(spark: SparkSession, source_dir: str, status_path: str,
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         name = batch_name(spark, checkpoint, batch_id)
-        if store.exists(spark, f"{status_path.rstrip('/')}/batch={name}"):
+        if store.exists(spark, store.load_path(status_path, name)):
             # The state store only commits a batch whose rows are read.
             batch.write.format("noop").mode("overwrite").save()
             return
@@ -64,7 +64,7 @@ def ledger_status_stream(spark: SparkSession, source_dir: str, status_path: str,
 
 def current_status(spark: SparkSession, status_path: str) -> DataFrame:
     """Current status of every attempt: the changelog folded by highest seq."""
-    pattern = f"{status_path.rstrip('/')}/batch={BATCH_PREFIX}*"
+    pattern = store.load_path(status_path, f"{BATCH_PREFIX}*")
     if not store.glob_exists(spark, pattern):
         log = spark.createDataFrame([], STATUS_SCHEMA)
     else:

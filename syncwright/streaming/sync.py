@@ -32,7 +32,7 @@ def batch_name(spark: SparkSession, checkpoint: str, batch_id: int) -> str:
 
 def _apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, name: str, spec: TableSpec,
                  target_path: str, by_key: bool, ledger: Ledger | None) -> None:
-    if store.exists(spark, f"{target_path.rstrip('/')}/batch={name}"):
+    if store.exists(spark, store.load_path(target_path, name)):
         return
     attempt = ledger.start(spec.name, "delta_only" if by_key else "incremental_sync",
                            {"batch_id": batch_id}) if ledger else None
@@ -83,7 +83,7 @@ def appended_rows(spark: SparkSession, spec: TableSpec, target_path: str,
                   by_key: bool = False) -> DataFrame:
     """The rows the sync stream has appended to the destination so far."""
     kept = spec.delta_columns if by_key else spec.content_columns
-    pattern = f"{target_path.rstrip('/')}/batch={BATCH_PREFIX}*"
+    pattern = store.load_path(target_path, f"{BATCH_PREFIX}*")
     if not store.glob_exists(spark, pattern):
         return spark.createDataFrame([], spec.schema).select(*kept)
     return store.read_table(spark, pattern, spec.schema).select(*kept)
