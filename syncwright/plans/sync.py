@@ -1,8 +1,8 @@
 """Copy and sync pipelines: full copy, content sync, recreate, key delta.
 
 Each table is one lazy plan ending in one write: a scan with the declared
-schema, the projection, an optional anti-join against the destination's
-narrowed digests or keys, and the store's atomic append or staged replace.
+schema, the projection, an optional anti-join against the index of the
+destination's digests or its keys, and the store's atomic append or staged replace.
 Row counts come from observations on the write itself; source and
 destination counts are Parquet footer counts taken before the write.  Every
 attempt writes a start and a finish event to the ledger.
@@ -19,10 +19,11 @@ from pyspark.sql import types as T
 
 from ..operators import checks
 from ..operators.columns import declared_specs, drop_auto_columns
-from ..operators.delta import content_delta, key_delta
+from ..operators.delta import key_delta
 from ..sources import store
 from ..sources.ledger import Ledger
 from ..spec import TableSpec
+from .digests import indexed_delta, target_digests
 
 
 class SyncFailed(RuntimeError):
@@ -109,9 +110,9 @@ def sync_table(spark: SparkSession, job: TableJob, ledger: Ledger) -> dict:
         content = spec.content_columns
         store.create_if_absent(spark, job.target_path, _kept_schema(spec, content))
         src = _read_source(spark, job)
-        dst = store.read_table(spark, job.target_path, spec.schema)
-        source_rows, dest_rows = src.count(), dst.count()
-        new = content_delta(src, dst, content, spec.json_columns)
+        source_rows = src.count()
+        dest_rows = store.read_table(spark, job.target_path, spec.schema).count()
+        new = indexed_delta(src, target_digests(spark, job.target_path, spec), spec)
         appended = store.append(new, job.target_path)
     except Exception as exc:
         ledger.finish(attempt, 0, False, f"{type(exc).__name__}: {exc}")
@@ -164,7 +165,7 @@ def _sync_store_table(spark: SparkSession, table: StoreTable, spec: TableSpec |
         new = store.read_table(spark, table.source_path, spec.schema)
         source_rows = new.count()
         if action == "insert":
-            new = content_delta(new, store.read_table(spark, table.target_path, spec.schema), content, spec.json_columns)
+            new = indexed_delta(new, target_digests(spark, table.target_path, spec), spec)
         rows = store.append(new.select(*content), table.target_path)
     except Exception as exc:
         ledger.finish(attempt, 0, False, f"{type(exc).__name__}: {exc}")
@@ -283,7 +284,8 @@ def gated_sync(spark: SparkSession, job: TableJob, ledger: Ledger, gate: Gate,
     spec = job.spec
     src = _read_source(spark, job)
     dst = store.read_or_empty(spark, job.target_path, spec.schema)
-    to_write = content_delta(src, dst, spec.content_columns, spec.json_columns)
+    to_write = (indexed_delta(src, target_digests(spark, job.target_path, spec), spec)
+                if store.exists(spark, job.target_path) else src.select(*spec.content_columns))
     key_is_generated = bool(spec.key) and set(spec.key) <= set(spec.generated)
     clashes = (checks.key_violations(dst, to_write, spec.key)
                if spec.key and not key_is_generated else None)

@@ -190,6 +190,33 @@ def overwrite(df: DataFrame, path: str) -> int:
     return rows
 
 
+def publish(df: DataFrame, path: str) -> None:
+    """Write a folder that others see whole or not at all."""
+    spark = df.sparkSession
+    parent, name = _parent_and_name(path)
+    staging = f"{parent}/_{name}.staging-{uuid.uuid4().hex[:16]}"
+    try:
+        df.write.mode("errorifexists").parquet(staging)
+    except Exception:
+        _remove_own(spark, staging)
+        raise
+    _rename(spark, staging, path)
+
+
+def data_files(spark: SparkSession, path: str) -> list[tuple[str, int]]:
+    """A table's files, as readers see them, with their sizes."""
+    root, fs = _hpath(spark, path)
+    found, listed = [], fs.listFiles(root, True)
+    base = fs.makeQualified(root).toString().rstrip("/")
+    while listed.hasNext():
+        file = listed.next()
+        name = file.getPath().toString()
+        folders = name.removeprefix(base).strip("/").split("/")
+        if not any(f.startswith(".") or (f.startswith("_") and "=" not in f) for f in folders):
+            found.append((name, file.getLen()))
+    return found
+
+
 def replace_files(df: DataFrame, path: str, files: Sequence[str]) -> int:
     """Put ``df`` in the place of some of a table's files and return the rows written.
 

@@ -16,7 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from ..operators.delta import content_delta, key_delta
+from ..operators.delta import key_delta
+from ..plans.digests import indexed_delta, target_digests
 from ..sources import store
 from ..sources.ledger import Ledger
 from ..spec import TableSpec
@@ -37,11 +38,11 @@ def _apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, name: str
     attempt = ledger.start(spec.name, "delta_only" if by_key else "incremental_sync",
                            {"batch_id": batch_id}) if ledger else None
     try:
-        dst = store.read_table(spark, target_path, spec.schema)
         if by_key:
+            dst = store.read_table(spark, target_path, spec.schema)
             new = key_delta(batch, dst, spec.key, spec.delta_columns)
         else:
-            new = content_delta(batch, dst, spec.content_columns, spec.json_columns)
+            new = indexed_delta(batch, target_digests(spark, target_path, spec), spec)
         rows = store.append(new, target_path, name)
     except Exception as exc:
         if ledger:
