@@ -17,10 +17,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from syncwright.llm.tables import read_table
-from syncwright.llm.wordhash import PIECE_BYTES, mix, text_bytes, text_slices
+from syncwright.llm.wordhash import mix, text_bytes, text_slices
 
 UNKNOWN = "und"
 GRAM = 4
+#: Bytes of text whose n-grams are looked up at a time.
+PIECE_BYTES = 1 << 18
 SLOT_BITS = 20
 PROBES = 2
 #: Labelled texts per language that the filters are built from, about.
@@ -163,7 +165,8 @@ def language_of(spark: SparkSession, filters: LanguageFilters, text: str = "text
         names, scores = identify(shared.value, texts)
         return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores)], ["lang_pred", "score"])
 
-    return predict(F.col(text))
+    # A deterministic function may be copied into every place that uses its result.
+    return predict.asNondeterministic()(F.col(text))
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
