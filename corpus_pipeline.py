@@ -16,6 +16,10 @@ from syncwright.llm.tables import read_table, stored
 
 #: A text is in a language if it contains this share of the text's n-grams.
 LEAST_LANGUAGE_SCORE = 0.3
+#: Spark's batches for Python go by rows otherwise, whatever the texts' lengths.
+BATCH_BYTES = 4 << 20
+#: Shorter benchmark items, such as "yes", stand in many documents that never saw the benchmark.
+LEAST_ITEM_WORDS = 4
 #: With fewer n-grams, a text in a known language can miss that share by chance.
 LEAST_LANGUAGE_GRAMS = 10
 
@@ -26,6 +30,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
     Texts with letters but too few n-grams to judge stay as they are, and so do all
     documents if none has a label.  Texts without a letter go.
     """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
     filters = langid.fit(docs)
     if not filters.languages:
         return docs
@@ -61,8 +66,9 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that hold a test item of the benchmark."""
-    leaks = decontaminate.contaminated(docs, read_table(spark, folder, "benchmark")).select(F.col("doc_id").alias("leak")).distinct()
+    """Drop documents that hold a test item of the benchmark of LEAST_ITEM_WORDS words or more."""
+    items = read_table(spark, folder, "benchmark").where(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")) >= LEAST_ITEM_WORDS)
+    leaks = decontaminate.contaminated(docs, items).select(F.col("doc_id").alias("leak")).distinct()
     return docs.join(leaks, docs["doc_id"].eqNullSafe(leaks["leak"]), "left_anti")
 
 
