@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
 
 from syncwright.llm.tables import read_table, stored
 from syncwright.llm.wordhash import gram_hashes, text_bytes, text_slices, word_hashes
@@ -28,6 +29,7 @@ PASSAGE = 100
 SIMILARITY = 0.6
 MATCH, MISMATCH, GAP = 2, -1, -1
 FILTER_BITS = 24
+TEXT_BITS = 24
 _PAIRS = 2048
 
 _WORD_BYTES = np.full(256, 32, np.uint8)
@@ -156,6 +158,25 @@ def _aligned(similarity: float):
     return find
 
 
+def _marked(rows: DataFrame, column: str):
+    """A test that the hashes in the column pass, and few others while these are few.
+
+    Texts that fail it need not be shuffled to a join.  Its size is fixed.
+    """
+    top = 64 - TEXT_BITS
+    slots = rows.select(F.shiftrightunsigned(column, top).alias("slot")).distinct().toArrow()["slot"].to_numpy()
+    marks = np.zeros(1 << TEXT_BITS, bool)
+    marks[slots] = True
+    shared = rows.sparkSession.sparkContext.broadcast(np.packbits(marks))
+
+    @F.arrow_udf(BooleanType())
+    def likely(hashes: pa.Array) -> pa.Array:
+        slot = (hashes.to_numpy().view(np.uint64) >> np.uint64(top)).astype(np.int64)
+        return pa.array((shared.value[slot >> 3] >> (7 - (slot & 7)).astype(np.uint8)) & 1 == 1)
+
+    return likely
+
+
 def contaminated(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", text: str = "text",
                  similarity: float = SIMILARITY) -> DataFrame:
     """Documents with a passage like a benchmark item: doc_id, item_id, similarity and word
@@ -198,8 +219,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id",
     begin = F.col("window") * F.col("reach")
     places = near.join(items, ["item_id", "passage"]).select(
         "id", "print", F.struct("item_id", "words", begin.alias("begin"), (begin + 2 * F.col("reach")).alias("end")).alias("place"))
-    places = places.groupBy("id", "print").agg(F.collect_list("place").alias("places"))
-    joined = docs.join(places.withColumnsRenamed({"id": "of", "print": "of_print"}),
+    places = stored(places.groupBy("id", "print").agg(F.collect_list("place").alias("places")), "places")
+    joined = docs.where(_marked(places, "print")(F.col("print"))).join(places.withColumnsRenamed({"id": "of", "print": "of_print"}),
                        F.col("id").eqNullSafe(F.col("of")) & (F.col("print") == F.col("of_print")))
     scores = joined.select("id", "text", "places").mapInArrow(
         _aligned(similarity), "id long, item_id long, similarity double, word long")

@@ -219,7 +219,8 @@ def _remove(with_text: bool):
                         kept.decode(errors="ignore") if with_text else None))
         columns = [pa.array(c, t) for c, t in zip(zip(*out, strict=True), (pa.int64(),) * 3 + (pa.string(),) * 2, strict=True)]
         return pa.StructArray.from_arrays(columns, _CUT.names)
-    return remove
+    # A deterministic function may be copied into every place that uses its result.
+    return remove.asNondeterministic()
 
 
 def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", length: int = LENGTH,
