@@ -7,10 +7,12 @@ table, so each is grouped by name once and scanned once.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..sources.catalog import base_tables
+from ..sources.catalog import BASE_TABLE, base_tables
 
 
 def _on(side: str) -> Column:
@@ -203,6 +205,61 @@ def sync_state(tables: DataFrame) -> DataFrame:
     return j.withColumn("status", status)
 
 
+
+def declared_type(data_type: Column, udt_name: Column, length: Column, precision: Column, scale: Column) -> Column:
+    """A column's type as it is declared, with its size: varchar length, numeric precision and scale."""
+    sized = F.when(F.coalesce(scale, F.lit(0)) == 0, F.format_string("numeric(%d)", precision)).otherwise(
+        F.format_string("numeric(%d,%d)", precision, scale))
+    return (F.when(data_type == "USER-DEFINED", udt_name)
+            .when((data_type == "character varying") & length.isNotNull(), F.format_string("character varying(%d)", length))
+            .when((data_type == "numeric") & precision.isNotNull(), sized).otherwise(data_type))
+
+
+def schema_upgrade_plan(tables: DataFrame, columns: DataFrame, indexes: DataFrame, enums: DataFrame) -> DataFrame:
+    """The changes, in steps, that bring the target up to the source's declarations, sizes included.
+
+    Types come first, then tables, columns and indexes.  Nothing is dropped.  Of columns
+    with equal names in a table, the last one counts.
+    """
+    def side(df: DataFrame, name: str) -> DataFrame:
+        return df.where(F.col("side") == name)
+
+    def change(df: DataFrame, step: int, name: str | Column, item: Column | None = None, current: Column | None = None,
+               wanted: Column | None = None, of: str = "table_name") -> DataFrame:
+        none = F.lit(None).cast("string")
+        kind = F.lit(name) if isinstance(name, str) else name
+        return df.select(F.lit(step).alias("step"), kind.alias("change"), F.col(of).alias("object_name"),
+                         (none if item is None else item).alias("item_name"), (none if current is None else current).alias("current_value"),
+                         (none if wanted is None else wanted).alias("wanted_value")).distinct()
+
+    ours = side(enums, "source").select("enum_name", F.explode_outer("enum_values").alias("label"))
+    theirs = side(enums, "target")
+    labels = theirs.select("enum_name", F.explode("enum_values").alias("label"))
+    base = tables.where(F.col("table_type") == BASE_TABLE).select("side", "table_name").distinct()
+    source, target = side(base, "source").drop("side"), side(base, "target").drop("side")
+    fresh = source.join(target, "table_name", "left_anti")
+    form = F.struct(declared_type(*map(F.col, ("data_type", "udt_name", "character_maximum_length", "numeric_precision", "numeric_scale")))
+                    .alias("type"), F.col("is_nullable").alias("nullable"))
+    declared = columns.groupBy("side", "table_name", "column_name").agg(F.max_by(form, "ordinal").alias("form"))
+    has = side(declared, "target").select("table_name", "column_name", F.col("form").alias("has"))
+    shared = (side(declared, "source").join(source.join(target, "table_name", "left_semi"), "table_name", "left_semi")
+              .join(has, ["table_name", "column_name"], "left"))
+    item, new = F.col("column_name"), F.col("has").isNull()
+    wanted = side(indexes, "source").where(~F.col("indexname").endswith("_pkey")).join(source, "table_name", "left_semi")
+    parts = [
+        change(ours.join(theirs, "enum_name", "left_anti"), 1, "create_type", of="enum_name"),
+        change(ours.where("label is not null").join(theirs, "enum_name", "left_semi").join(labels, ["enum_name", "label"], "left_anti"),
+               1, "add_label", F.col("label"), of="enum_name"),
+        change(fresh, 2, "create_table"),
+        change(shared.where(new), 3, "add_column", item, None, F.col("form.type")),
+        change(shared.where(~new & (F.col("form.type") != F.col("has.type"))), 3, "change_type", item, F.col("has.type"), F.col("form.type")),
+        change(shared.where(~new & (F.col("form.nullable") != F.col("has.nullable"))), 3, "change_nullability", item,
+               F.col("has.nullable"), F.col("form.nullable")),
+        change(wanted.join(side(indexes, "target"), ["table_name", "indexname"], "left_anti"), 4, "create_index", F.col("indexname")),
+    ]
+    return reduce(DataFrame.unionByName, parts)
+
+
 # Reference SQL (DuckDB dialect) for the table-level comparisons.
 _SIDES_SQL = """
 s AS (SELECT table_name, coalesce(max(live_rows), 0) AS rows FROM catalog_tables
@@ -314,3 +371,35 @@ c AS (SELECT (SELECT count(*) FROM p WHERE presence = 'source_only') AS source_o
 SELECT *, source_only_tables + dest_only_tables + differing_tables + differing_enums > 0 AS has_differences
 FROM c
 """
+
+SCHEMA_UPGRADE_PLAN_SQL = """
+WITH base AS (SELECT DISTINCT side, table_name FROM catalog_tables WHERE table_type = 'BASE TABLE'),
+s AS (SELECT table_name FROM base WHERE side = 'source'), t AS (SELECT table_name FROM base WHERE side = 'target'),
+c AS (
+  SELECT DISTINCT ON (side, table_name, column_name) side, table_name, column_name, is_nullable,
+         CASE WHEN data_type = 'USER-DEFINED' THEN udt_name
+              WHEN data_type = 'character varying' AND character_maximum_length IS NOT NULL
+              THEN 'character varying(' || character_maximum_length || ')'
+              WHEN data_type = 'numeric' AND numeric_precision IS NOT NULL
+              THEN 'numeric(' || numeric_precision || CASE WHEN coalesce(numeric_scale, 0) = 0 THEN '' ELSE ',' || numeric_scale END || ')'
+              ELSE data_type END AS type
+  FROM catalog_columns ORDER BY side, table_name, column_name, ordinal DESC),
+both_sides AS (
+  SELECT a.table_name, a.column_name, a.type, a.is_nullable, b.column_name AS found, b.type AS has_type, b.is_nullable AS has_null
+  FROM c a LEFT JOIN c b ON b.side = 'target' AND b.table_name = a.table_name AND b.column_name = a.column_name
+  WHERE a.side = 'source' AND a.table_name IN (SELECT * FROM s) AND a.table_name IN (SELECT * FROM t)),
+e AS (SELECT side, enum_name, unnest(enum_values) AS label FROM catalog_enums)
+SELECT DISTINCT 1 AS step, 'create_type' AS change, enum_name AS object_name, NULL::VARCHAR AS item_name,
+       NULL::VARCHAR AS current_value, NULL::VARCHAR AS wanted_value
+FROM catalog_enums WHERE side = 'source' AND enum_name NOT IN (SELECT enum_name FROM catalog_enums WHERE side = 'target')
+UNION ALL SELECT DISTINCT 1, 'add_label', enum_name, label, NULL, NULL FROM e
+WHERE side = 'source' AND enum_name IN (SELECT enum_name FROM catalog_enums WHERE side = 'target')
+  AND NOT EXISTS (SELECT 1 FROM e f WHERE f.side = 'target' AND f.enum_name = e.enum_name AND f.label = e.label)
+UNION ALL SELECT 2, 'create_table', table_name, NULL, NULL, NULL FROM s WHERE table_name NOT IN (SELECT * FROM t)
+UNION ALL SELECT 3, 'add_column', table_name, column_name, NULL, type FROM both_sides WHERE found IS NULL
+UNION ALL SELECT 3, 'change_type', table_name, column_name, has_type, type FROM both_sides WHERE has_type <> type
+UNION ALL SELECT 3, 'change_nullability', table_name, column_name, has_null, is_nullable FROM both_sides WHERE has_null <> is_nullable
+UNION ALL SELECT DISTINCT 4, 'create_index', table_name, indexname, NULL, NULL FROM catalog_indexes i
+WHERE side = 'source' AND NOT ends_with(indexname, '_pkey') AND table_name IN (SELECT * FROM s)
+  AND NOT EXISTS (SELECT 1 FROM catalog_indexes j WHERE j.side = 'target' AND j.table_name = i.table_name AND j.indexname = i.indexname)
+"""

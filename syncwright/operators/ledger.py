@@ -202,6 +202,73 @@ def run_progress(events: DataFrame, as_of=None) -> DataFrame:
         "active_tables")
 
 
+def attempt_progress(events: DataFrame, reports: DataFrame, as_of=None) -> DataFrame:
+    """Percent done, speed and time left of every attempt at ``as_of``, from its latest report.
+
+    Events recorded and reports sent later are ignored.  A completed attempt counts the
+    rows it recorded, any other those it last reported.  Without ``as_of``, the latest
+    event's time is taken.
+    """
+    if as_of is not None:
+        events = events.where(F.col("recorded_at") <= F.lit(as_of).cast("timestamp_ntz"))
+    known = _with_as_of(reports, events, as_of).where(F.col("reported_at") <= F.col("_as_of"))
+    latest = known.groupBy(F.col("attempt_id").alias("id")).agg(
+        F.max_by(F.struct("rows_processed", "bytes_processed", "total_rows"), "report_no").alias("report"))
+    attempts = fold_attempts(events).select("id", "status", "started_at", "completed_at", "rows_migrated")
+    joined = _with_as_of(attempts.join(latest, "id", "left"), events, as_of)
+    done = F.when(F.col("status") == "completed", F.col("rows_migrated")).otherwise(F.col("report.rows_processed"))
+    measured = joined.select(
+        "id", "status", F.coalesce(done, F.lit(0)).cast("bigint").alias("rows_done"), F.col("report.total_rows").alias("total_rows"),
+        F.col("report.bytes_processed").alias("_bytes"),
+        _seconds(F.col("started_at"), F.coalesce("completed_at", "_as_of")).alias("_s"))
+
+    def per_second(amount: Column) -> Column:
+        return F.when(F.col("_s") > 0, amount / F.col("_s")).otherwise(F.lit(0.0))
+
+    speeds = measured.withColumns({
+        "rows_per_s": per_second(F.col("rows_done").cast("double")),
+        "mib_per_s": F.when(F.col("_bytes").isNotNull(), per_second(F.col("_bytes") / F.lit(1048576.0)))})
+    open_copy = (F.col("status") == "in_progress") & (F.col("total_rows") > 0) & (F.col("rows_per_s") > 0)
+    return speeds.select(
+        "id", "status", "rows_done", "total_rows",
+        F.when(F.col("total_rows") > 0, 100.0 * F.col("rows_done") / F.col("total_rows")).otherwise(F.lit(0.0)).alias("percent_done"),
+        "rows_per_s", "mib_per_s",
+        F.when(open_copy, F.greatest(F.lit(0.0), (F.col("total_rows") - F.col("rows_done")) / F.col("rows_per_s"))).alias("eta_s"))
+
+
+def attempt_overlap(events: DataFrame, as_of=None) -> DataFrame:
+    """The most attempts that ran at once on each source host, since when, and for how long.
+
+    An attempt runs from its start up to its end, or ``as_of`` without one.  Starts and
+    ends are summed per instant, and each day's instants are ordered on their own: what
+    ran at the start of a day comes from the sums of the days before it.
+    """
+    if as_of is not None:
+        events = events.where(F.col("recorded_at") <= F.lit(as_of).cast("timestamp_ntz"))
+    ran = _with_as_of(fold_attempts(events), events, as_of).withColumn("_end", F.coalesce("completed_at", "_as_of"))
+    ran = ran.where(F.col("started_at") < F.col("_end"))
+    # A host of null is one of its own, so it needs a key that joins.
+    key = F.concat(F.when(F.col("source_host").isNull(), "-").otherwise("+"), F.coalesce("source_host", F.lit("")))
+    ends = ran.select(key.alias("host"), F.explode(F.array(
+        F.struct(F.col("started_at").alias("at"), F.lit(1).alias("step")),
+        F.struct(F.col("_end").alias("at"), F.lit(-1).alias("step")))).alias("e")).select("host", "e.*")
+    instants = ends.groupBy("host", "at").agg(F.sum("step").alias("step"), F.count_if(F.col("step") > 0).alias("starts"))
+    instants = instants.withColumn("day", F.to_date("at"))
+    days = instants.groupBy("host", "day").agg(F.sum("step").alias("change"), F.min("at").alias("first"))
+    by_day = Window.partitionBy("host").orderBy("day")
+    days = days.select("host", "day", F.lead("first").over(by_day).alias("following"),
+                       (F.sum("change").over(by_day) - F.col("change")).alias("carried"))
+    in_day = Window.partitionBy("host", "day").orderBy("at")
+    levels = instants.withColumns({"level": F.sum("step").over(in_day), "next": F.lead("at").over(in_day)}).join(days, ["host", "day"])
+    levels = levels.select("host", "at", "starts", (F.col("level") + F.col("carried")).alias("level"),
+                           _seconds(F.col("at"), F.coalesce("next", "following")).alias("seconds"))
+    at_level = levels.groupBy("host", "level").agg(F.min("at").alias("since"), F.sum("seconds").alias("seconds"), F.sum("starts").alias("starts"))
+    peak = at_level.groupBy("host").agg(F.sum("starts").alias("attempts"), F.max(F.struct("level", "since", "seconds")).alias("peak"))
+    return peak.select(
+        F.when(F.col("host").startswith("+"), F.substring("host", 2, 1 << 30)).alias("source_host"), "attempts",
+        F.col("peak.level").alias("peak"), F.col("peak.since").alias("peak_from"), F.col("peak.seconds").alias("peak_s"))
+
+
 def next_run_plan(tables: DataFrame, columns: DataFrame, keys: DataFrame, events: DataFrame,
                   source_host: str) -> DataFrame:
     """How to copy each source table next: mode, retry, columns to compare and key.
@@ -489,3 +556,45 @@ LEFT JOIN c ON c.table_oid = t.table_oid
 LEFT JOIN catalog_keys k ON k.table_oid = t.table_oid AND k.side = 'source'
 WHERE t.side = 'source' AND t.table_type = 'BASE TABLE'
 """
+
+_FOLDED_SQL = """
+WITH latest AS (SELECT max(recorded_at) AS at FROM migration_runs),
+attempts AS (
+  SELECT DISTINCT ON (id) id, source_host, started_at, CASE WHEN seq = 0 THEN 'in_progress' ELSE status END AS status,
+         CASE WHEN seq > 0 THEN completed_at END AS completed_at, CASE WHEN seq > 0 THEN rows_migrated END AS rows_migrated
+  FROM migration_runs ORDER BY id, seq DESC)"""
+
+ATTEMPT_PROGRESS_SQL = _FOLDED_SQL + """,
+reports AS (
+  SELECT DISTINCT ON (attempt_id) * FROM copy_progress, latest WHERE reported_at <= latest.at ORDER BY attempt_id, report_no DESC),
+measured AS (
+  SELECT a.id, a.status, r.total_rows, r.bytes_processed AS bytes,
+         coalesce(CASE WHEN a.status = 'completed' THEN a.rows_migrated ELSE r.rows_processed END, 0) AS rows_done,
+         date_diff('microsecond', a.started_at, coalesce(a.completed_at, latest.at)) / 1e6 AS s
+  FROM attempts a CROSS JOIN latest LEFT JOIN reports r ON r.attempt_id = a.id),
+speeds AS (
+  SELECT *, CASE WHEN s > 0 THEN rows_done / s ELSE 0 END AS rows_per_s,
+         CASE WHEN bytes IS NULL THEN NULL WHEN s > 0 THEN bytes / 1048576.0 / s ELSE 0 END AS mib_per_s
+  FROM measured)
+SELECT id, status, rows_done, total_rows, CASE WHEN total_rows > 0 THEN 100.0 * rows_done / total_rows ELSE 0 END AS percent_done,
+       rows_per_s, mib_per_s::DOUBLE AS mib_per_s,
+       CASE WHEN status = 'in_progress' AND total_rows > 0 AND rows_per_s > 0
+            THEN greatest(0, (total_rows - rows_done) / rows_per_s) END AS eta_s
+FROM speeds
+"""
+
+ATTEMPT_OVERLAP_SQL = _FOLDED_SQL + """,
+ran AS (
+  SELECT source_host, started_at AS a, coalesce(completed_at, latest.at) AS b FROM attempts, latest
+  WHERE started_at < coalesce(completed_at, latest.at)),
+steps AS (
+  SELECT source_host, t, sum(d) AS d FROM (SELECT source_host, a AS t, 1 AS d FROM ran UNION ALL SELECT source_host, b, -1 FROM ran)
+  GROUP BY ALL),
+levels AS (
+  SELECT source_host, t, sum(d) OVER w AS n, lead(t) OVER w AS u FROM steps WINDOW w AS (PARTITION BY source_host ORDER BY t)),
+peaks AS (SELECT source_host, max(n) AS peak FROM levels GROUP BY source_host)
+SELECT l.source_host, (SELECT count(*) FROM ran r WHERE r.source_host IS NOT DISTINCT FROM l.source_host) AS attempts,
+       p.peak::BIGINT AS peak, min(t) AS peak_from, sum(date_diff('microsecond', t, u)) / 1e6 AS peak_s
+FROM levels l JOIN peaks p ON l.source_host IS NOT DISTINCT FROM p.source_host AND l.n = p.peak
+GROUP BY l.source_host, p.peak
+"""

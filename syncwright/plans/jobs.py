@@ -366,6 +366,12 @@ def compare_summary(spark: SparkSession, root: str) -> DataFrame:
                                    ws.catalog("enums"))
 
 
+def schema_upgrade_plan(spark: SparkSession, root: str) -> DataFrame:
+    """The changes that bring the target's schema up to the source's declarations."""
+    ws = Workspace(spark, root)
+    return compare.schema_upgrade_plan(ws.catalog("tables"), ws.catalog("columns"), ws.catalog("indexes"), ws.catalog("enums"))
+
+
 def sync_state(spark: SparkSession, root: str) -> DataFrame:
     """Per table across both catalogs: reported counts and sync status."""
     return compare.sync_state(Workspace(spark, root).catalog("tables"))
@@ -561,6 +567,17 @@ def run_progress(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     return ledger_ops.run_progress(Workspace(spark, root).ledger(), as_of)
 
 
+def attempt_progress(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Percent done, speed and time left of every attempt, from what running copies report."""
+    ws = Workspace(spark, root)
+    return ledger_ops.attempt_progress(ws.ledger(), ws.table("copy_progress"), as_of)
+
+
+def attempt_overlap(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """How many attempts ran at once on each source host at its busiest."""
+    return ledger_ops.attempt_overlap(Workspace(spark, root).ledger(), as_of)
+
+
 def next_run_plan(spark: SparkSession, root: str, source_host: str = "pg-src-01.corp.invalid") -> DataFrame:
     """Mode, retry flag, compared columns and key of every source table's next copy."""
     ws = Workspace(spark, root)

@@ -38,6 +38,9 @@ CASES = {
     "table_throughput": (jobs.table_throughput, ledger.TABLE_THROUGHPUT_SQL),
     "run_rollup": (jobs.run_rollup, ledger.RUN_ROLLUP_SQL),
     "run_progress": (jobs.run_progress, ledger.RUN_PROGRESS_SQL),
+    "attempt_progress": (jobs.attempt_progress, ledger.ATTEMPT_PROGRESS_SQL),
+    "attempt_overlap": (jobs.attempt_overlap, ledger.ATTEMPT_OVERLAP_SQL),
+    "schema_upgrade_plan": (jobs.schema_upgrade_plan, compare.SCHEMA_UPGRADE_PLAN_SQL),
     "next_run_plan": (jobs.next_run_plan, ledger.NEXT_RUN_PLAN_SQL),
     "stuck_runs": (jobs.stuck_runs, ledger.STUCK_RUNS_SQL),
     "throughput_model": (jobs.throughput_model, ledger.THROUGHPUT_MODEL_SQL),
