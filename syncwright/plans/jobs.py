@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.normalize import canonical_json as canonical_json_col
-from ..operators import checks, columns as colops, compare, delta, graph, impact
+from ..operators import checks, columns as colops, compare, delta, graph, impact, ranges
 from ..operators import ledger as ledger_ops
 from ..sources import catalog as cat
 from ..sources.store import read_table
@@ -110,6 +110,13 @@ def approx_distinct_rows(spark: SparkSession, root: str) -> DataFrame:
     return delta.approx_distinct_tables(tables)
 
 
+def differing_ranges(spark: SparkSession, root: str) -> DataFrame:
+    """Ranges of event times and member ids in which the replica differs from the source."""
+    ws = Workspace(spark, root)
+    return _union([ranges.differing_ranges(t, ws.source(t), ws.dest(t), key, *_content(t))
+                   for t, key in ((AUDIT, "event_time"), (MEMBERS, "member_id"))])
+
+
 def row_counts(spark: SparkSession, root: str) -> DataFrame:
     """Exact row count of every data table on both sides."""
     ws = Workspace(spark, root)
