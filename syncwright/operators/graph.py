@@ -254,6 +254,30 @@ def ancestors(links: DataFrame, start: DataFrame) -> DataFrame:
         jump = _cut(jump.join(far, "parent").select("node", F.col("farther").alias("parent")).distinct())
 
 
+def below_marked(links: DataFrame) -> DataFrame:
+    """Whether a node or any on its chain of parents is marked: node, parent, marked, found.
+
+    links holds node, parent and marked, one row per node.  Parents that are no node end a
+    chain.  Every round doubles how far a node sees, and one that finds nothing new is the
+    last: whatever lies farther from a marked node has a parent that it would have found.
+    """
+    state = _cut(links.select("node", "parent", "marked", F.col("parent").alias("ahead"), F.col("marked").alias("found")))
+    size = state.where("found").count()
+    while True:
+        seen = state.where("ahead IS NOT NULL").select(F.col("ahead").alias("node")).distinct()
+        far = state.join(seen, "node", "left_semi").select(F.col("node").alias("ahead"), F.col("ahead").alias("farther"),
+                                                           F.col("found").alias("found_ahead"))
+        # Nodes that are settled stay out of the join, or the many without a parent would meet in one task.
+        is_open = F.col("ahead").isNotNull() & ~F.col("found")
+        moved = state.where(is_open).join(far, "ahead", "left").select(
+            "node", "parent", "marked", F.col("farther").alias("ahead"), F.coalesce("found_ahead", F.lit(False)).alias("found"))
+        state = _cut(state.where(~is_open).unionByName(moved))
+        reached = state.where("found").count()
+        if reached == size:
+            return state.drop("ahead")
+        size = reached
+
+
 def load_order(nodes: DataFrame, edges: DataFrame, max_rounds: int | None = None) -> DataFrame:
     """The single parents-first load order: repeatedly the smallest (byte
     order) unplaced node whose parents are all placed; when none is ready,

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.normalize import canonical_json as canonical_json_col
-from ..operators import checks, columns as colops, compare, delta, graph, impact, ranges
+from ..operators import checks, columns as colops, compare, delta, discover, graph, impact, ranges
 from ..operators import ledger as ledger_ops
 from ..sources import catalog as cat
 from ..sources.store import read_table
@@ -253,6 +253,29 @@ def conform_schema(spark: SparkSession, root: str) -> DataFrame:
     return colops.conform_schema(ws.source(MEMBERS), target, drop_generated=False)
 
 
+# ---------------------------------------------------------------- undeclared keys, links and names
+
+def _source_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    ws = Workspace(spark, root)
+    return {name: ws.table(name) for name in ws.source_tables()}
+
+
+def key_candidates(spark: SparkSession, root: str) -> DataFrame:
+    """Every smallest set of columns that identifies a row, per source table."""
+    return discover.key_candidates(spark, _source_tables(spark, root))
+
+
+def implied_foreign_keys(spark: SparkSession, root: str, min_share: float = 0.9) -> DataFrame:
+    """Source columns whose values nearly all occur in a unique column, and the rows that would break the link."""
+    return discover.implied_foreign_keys(spark, _source_tables(spark, root), min_share)
+
+
+def renamed_columns(spark: SparkSession, root: str, min_similarity: float = 0.5) -> DataFrame:
+    """Columns that the target's newer release of the members renamed, removed or added."""
+    ws = Workspace(spark, root)
+    return discover.renamed_columns(ws.table("member_src"), ws.table("member_v2"), min_similarity)
+
+
 # ---------------------------------------------------------------- checks
 
 def _enum_labels(ws: Workspace, side: str = "target") -> dict[str, list[str]]:

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ..operators.columns import declared_specs
 from ..session import configure
 from ..sources.catalog import base_tables
-from ..sources.store import read_table
+from ..sources.store import read_table, table_names
 from ..spec import AUDIT_LOGS, LEDGER, MEMBERS, TableSpec
 
 
@@ -38,6 +38,11 @@ PAIRS = {
 }
 
 
+#: Tables that describe copies, and those of the other side.
+NO_SOURCE_TABLES = {"migration_runs", "copy_progress", "audit_dst", "member_dst", "member_v2",
+                    "catalog_tables", "catalog_columns", "catalog_keys", "catalog_fkeys", "catalog_indexes", "catalog_enums"}
+
+
 class Workspace:
     """Named access to the tables of a workspace folder."""
 
@@ -55,6 +60,10 @@ class Workspace:
         pair = PAIRS[table]
         return self.table(pair.source, pair.spec.schema)
 
+    def source_tables(self) -> list[str]:
+        """The names of all tables that the source holds, declared or not."""
+        return [name for name in table_names(self.spark, self.root) if name not in NO_SOURCE_TABLES]
+
     def dest(self, table: str) -> DataFrame:
         pair = PAIRS[table]
         return self.table(pair.dest, pair.spec.schema)

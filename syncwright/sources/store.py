@@ -157,35 +157,44 @@ def append(df: DataFrame, path: str, name: str | None = None) -> int:
 
 
 def overwrite(df: DataFrame, path: str) -> int:
-    """Replace the table at ``path`` with ``df`` and return the rows written.
+    """Replace the table at ``path`` with ``df`` and return the rows written."""
+    return overwrite_all([(df, path)])[0]
 
-    The new version is written to a hidden sibling folder first and swapped in
-    only when the write succeeded; if the swap fails, the previous version is put
-    back.  That version stays, hidden, beside the table.  Writing a frame onto the
+
+def overwrite_all(tables: Sequence[tuple[DataFrame, str]]) -> list[int]:
+    """Replace several tables, all or none, and return the rows written to each.
+
+    The new versions are written to hidden sibling folders first and swapped in
+    only when every write succeeded; if a swap fails, the previous versions are put
+    back.  Those stay, hidden, beside the tables.  Writing a frame onto a
     table it reads is refused.
     """
-    spark = df.sparkSession
-    if _reads_from(df, path):
-        raise StoreError(f"refusing to overwrite {path} with rows read from it")
-    parent, name = _parent_and_name(path)
+    for df, path in tables:
+        if _reads_from(df, path):
+            raise StoreError(f"refusing to overwrite {path} with rows read from it")
+    spark = tables[0][0].sparkSession
     token = uuid.uuid4().hex[:16]
-    staging = f"{parent}/_{name}.staging-{token}"
-    observed, observation = _counted(df)
+    staged, rows, moves = [], [], []
     try:
-        observed.write.mode("errorifexists").parquet(load_path(staging, token))
+        for df, path in tables:
+            parent, name = _parent_and_name(path)
+            observed, observation = _counted(df)
+            staged.append((path, f"{parent}/_{name}.staging-{token}", f"{parent}/_{name}.replaced-{token}"))
+            observed.write.mode("errorifexists").parquet(load_path(staged[-1][1], token))
+            rows.append(int(observation.get.get("rows", 0) or 0))
     except Exception:
-        _remove_own(spark, staging)
+        for _, staging, _ in staged:
+            _remove_own(spark, staging)
         raise
-    rows = int(observation.get.get("rows", 0) or 0)
-    replaced = f"{parent}/_{name}.replaced-{token}"
-    had_table = exists(spark, path)
-    if had_table:
-        _rename(spark, path, replaced)
     try:
-        _rename(spark, staging, path)
+        for path, staging, replaced in staged:
+            for old, new in ((path, replaced), (staging, path)):
+                if exists(spark, old):
+                    _rename(spark, old, new)
+                    moves.append((old, new))
     except Exception:
-        if had_table:
-            _rename(spark, replaced, path)
+        for old, new in reversed(moves):
+            _rename(spark, new, old)
         raise
     return rows
 
