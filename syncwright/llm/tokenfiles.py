@@ -102,7 +102,8 @@ def count_tokens(files: DataFrame, end_id: int, width: int = 2, block_tokens: in
     carried = summary.select("file", "block", F.coalesce(F.max("last").over(earlier), F.lit(-1)).alias("carry"),
                              F.coalesce(F.sum("number").over(earlier), F.lit(0)).alias("documents"))
     before = F.when(F.col("nth") == 0, F.col("carry")).otherwise(F.col("before"))
-    ended = found.join(carried, ["file", "block"]).select(
+    # Separators, a row per document, take little room in files but much in memory, so only blocks are broadcast.
+    ended = found.join(F.broadcast(carried), ["file", "block"]).select(
         "file", (F.col("documents") + F.col("nth")).alias("ordinal"), (before + 1).alias("start"),
         (F.col("at") - before - 1).alias("n_tokens"))
     totals = summary.groupBy("file").agg(F.max("last").alias("last"), F.sum("number").alias("documents"))
@@ -118,4 +119,5 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     end_id = 0xFFFF  # the vocabulary has fewer ids
     places = write_token_files(read_table(spark, folder, "documents"), scratch_path(spark, "tokens"), tokenizer, end_id)
     counts = count_tokens(places, end_id)
-    return places.join(counts, ["file", "ordinal"]).select(F.col("id").alias("doc_id"), "n_tokens", "start")
+    # The places of millions of documents fill a few megabytes of files, by which Spark would broadcast them.
+    return places.join(counts.hint("merge"), ["file", "ordinal"]).select(F.col("id").alias("doc_id"), "n_tokens", "start")

@@ -91,6 +91,14 @@ def test_token_counts_across_block_borders(spark, tmp_path, vocabulary):
         assert sorted(r["n_tokens"] for r in places.join(counts, ["file", "ordinal"]).collect()) == expected
 
 
+def test_places_of_documents_are_not_broadcast(spark, tmp_path, vocabulary):
+    frame(spark).write.parquet(str(tmp_path / "documents.parquet"))
+    counted = tokenfiles.document_tokens(spark, str(tmp_path))
+    join = next(line for line in counted._jdf.queryExecution().executedPlan().toString().splitlines() if "Join" in line)
+    assert "SortMergeJoin" in join and "ordinal" in join
+    assert counted.count() == frame(spark).count()
+
+
 def test_tokens_behind_the_last_separator_are_a_document(spark, tmp_path):
     path = str(tmp_path / "made.tokens")
     np.array([5, 6, 0, 0, 7, 8, 9], "<u2").tofile(path)
