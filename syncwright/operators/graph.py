@@ -283,45 +283,45 @@ def load_order(nodes: DataFrame, edges: DataFrame, max_rounds: int | None = None
     order) unplaced node whose parents are all placed; when none is ready,
     all remaining nodes in order.  Positions run from 1 without gaps.
 
-    Rounds place several nodes at once without changing the order: with R
-    the ready nodes and m the smallest unready node whose unplaced parents
-    all lie in R (no other node can become ready while R is placed), every
-    node of R below m is placed next, in order.  When no node of R is below
-    m, only the smallest node of R is placed.
+    A node that is larger than all it does not lead to comes after all of these, and
+    before all it leads to.  Within both parts, their largest node does the same.  So a
+    node's place follows from its path: the largest of itself and its ancestors, then the
+    largest of those that this one leads to, and so on to the node itself.  Sorted paths
+    give the order.  A path is that of the parent placed last, without the nodes smaller
+    than the child, and the child.  There are as many rounds as levels of nodes.
     """
     # No path has more steps than there are nodes.
     max_rounds = max_rounds or nodes.count() + 2
     e = _cut(clean_edges(nodes, edges))
-    state = _cut(nodes.select("node").distinct().withColumn("position", F.lit(None).cast("int")))
-    placed = 0
-    for _ in range(max_rounds):
-        unplaced = state.where(F.col("position").isNull()).select("node")
-        if unplaced.isEmpty():
-            break
-        open_edges = (e.join(unplaced.withColumnRenamed("node", "child"), "child", "left_semi")
-                      .join(unplaced.withColumnRenamed("node", "parent"), "parent", "left_semi"))
-        blocked = open_edges.select(F.col("child").alias("node")).distinct()
-        ready = unplaced.join(blocked, "node", "left_anti")
-        if ready.isEmpty():
-            batch = unplaced
-        else:
-            # Children whose every unplaced parent is ready could become ready.
-            waiting = (open_edges.join(ready.withColumnRenamed("node", "parent")
-                                       .withColumn("_r", F.lit(1)), "parent", "left")
-                       .groupBy("child").agg(F.count_if(F.col("_r").isNull()).alias("_left"))
-                       .where(F.col("_left") == 0).select(F.col("child").alias("node")))
-            bound = waiting.agg(F.min("node")).first()[0]
-            batch = ready if bound is None else ready.where(F.col("node") < F.lit(bound))
-            if batch.isEmpty():
-                first = ready.agg(F.min("node")).first()[0]
-                batch = ready.where(F.col("node") == F.lit(first))
-        # The window orders one round's batch, at most the nodes of the graph.
-        w = Window.orderBy("node")
-        numbered = batch.select("node", (F.row_number().over(w) + F.lit(placed)).cast("int")
-                                .alias("_new"))
-        state = _cut(state.join(numbered, "node", "left").select(
-            "node", F.coalesce("position", "_new").alias("position")))
-        placed = state.where(F.col("position").isNotNull()).count()
-    else:
-        raise GraphError("load order did not settle")
-    return state
+    parents = e.groupBy(F.col("child").alias("node")).agg(F.count(F.lit(1)).alias("waits"))
+    root = F.col("waits").isNull()
+    state = _cut(nodes.select("node").distinct().join(parents, "node", "left").select(
+        "node", F.coalesce("waits", F.lit(0)).alias("waits"), F.when(root, F.array("node")).alias("path"),
+        F.when(root, F.lit(0)).alias("level")))
+    level = 0
+    while not (frontier := state.where(F.col("level") == level)).isEmpty():
+        if level > max_rounds:
+            raise GraphError(f"load order did not settle in {max_rounds} rounds")
+        gained = (e.join(frontier.select(F.col("node").alias("parent"), F.col("path").alias("_path")), "parent")
+                  .groupBy(F.col("child").alias("node")).agg(F.count(F.lit(1)).alias("_gain"), F.max("_path").alias("_last")))
+        level += 1
+        # The latest parent's path stands for the node's own until all parents are placed.
+        state = state.join(gained, "node", "left").select(
+            "node", (F.col("waits") - F.coalesce("_gain", F.lit(0))).alias("waits"), F.greatest("path", "_last").alias("path"), "level")
+        ready = F.col("level").isNull() & (F.col("waits") == 0)
+        own = F.concat(F.filter("path", lambda n: n > F.col("node")), F.array("node"))
+        state = _cut(state.select("node", "waits", F.when(ready, own).otherwise(F.col("path")).alias("path"),
+                                  F.when(ready, F.lit(level)).otherwise(F.col("level")).alias("level")))
+    placed = F.col("level").isNotNull()
+    return _numbered(state.select("node", (~placed).alias("late"), F.when(placed, F.col("path")).alias("path")), ["late", "path", "node"])
+
+
+def _numbered(df: DataFrame, order: list[str]) -> DataFrame:
+    """Each node with its position from 1 in the given order, counted within sorted partitions first."""
+    place = F.monotonically_increasing_id()  # the partition's number, then 33 bits for the row's
+    rows = _cut(df.orderBy(*order).select("node", place.alias("_place"))).select(
+        "node", F.shiftright("_place", 33).alias("_part"), F.col("_place").bitwiseAND((1 << 33) - 1).alias("_nth"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = rows.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
+    starts = sizes.select("_part", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_start"))
+    return rows.join(F.broadcast(starts), "_part").select("node", (F.col("_start") + F.col("_nth") + 1).cast("int").alias("position"))

@@ -1,4 +1,5 @@
 import datetime as dt
+import random
 from decimal import Decimal
 
 import pytest
@@ -251,3 +252,24 @@ def test_load_order_matches_sequential_placement(spark, edges):
     n, e = _graph(spark, names, edges)
     got = {r["node"]: r["position"] for r in graph.load_order(n, e).collect()}
     assert got == _sequential_order(names, edges)
+
+
+def test_load_order_takes_as_many_rounds_as_levels(spark):
+    """Among 40 ready tables in turn, each lets a smaller one go next; chains of two need two levels."""
+    names = [f"{side}{k:02d}" for k in range(40) for side in ("a", "b")]
+    edges = [(f"a{k:02d}", f"b{k:02d}") for k in range(40)]
+    n, e = _graph(spark, names, edges)
+    got = {r["node"]: r["position"] for r in graph.load_order(n, e, max_rounds=3).collect()}
+    assert got == _sequential_order(names, edges)
+
+
+def test_load_order_of_random_graphs(spark):
+    rng = random.Random(5)
+    for _ in range(4):
+        names = [f"t{k:02d}" for k in range(30)]
+        rank = rng.sample(names, len(names))
+        edges = [(rank[max(i, j)], rank[min(i, j)]) for i, j in (rng.choices(range(30), k=2) for _ in range(35)) if i != j]
+        edges += [(rank[20], rank[21]), (rank[21], rank[20])]
+        n, e = _graph(spark, names, edges)
+        got = {r["node"]: r["position"] for r in graph.load_order(n, e).collect()}
+        assert got == _sequential_order(names, edges)
