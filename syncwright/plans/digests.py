@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 from collections import defaultdict
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -46,11 +47,17 @@ def target_digests(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame
     return spark.read.schema(schema).parquet(*parts) if parts else spark.createDataFrame([], schema)
 
 
-def indexed_delta(source: DataFrame, digests: DataFrame, spec: TableSpec) -> DataFrame:
-    """Source rows whose content has none of the digests, in the content columns.
+def keyed_delta(source: DataFrame, digests: DataFrame, spec: TableSpec, keep: Sequence[str] = ()) -> DataFrame:
+    """Source rows whose content has none of the digests: the ``keep`` columns, the content
+    columns and the row's own digest.
 
     The digests come straight from files, so Spark can split a content that takes up a large
     part of the shuffled source over several tasks.
     """
-    keyed = with_content_key(source.select(*spec.content_columns), spec.content_columns, spec.json_columns)
-    return keyed.join(digests, FP, "left_anti").drop(FP)
+    keyed = with_content_key(source.select(*keep, *spec.content_columns), spec.content_columns, spec.json_columns)
+    return keyed.join(digests, FP, "left_anti")
+
+
+def indexed_delta(source: DataFrame, digests: DataFrame, spec: TableSpec) -> DataFrame:
+    """Source rows whose content has none of the digests, in the content columns."""
+    return keyed_delta(source, digests, spec).drop(FP)

@@ -3,9 +3,13 @@
 The source folder is read as a file stream with the declared schema.  Each
 micro-batch is anti-joined against the destination as it is at that moment
 (reopened per batch) and the new rows are appended as a load named after the
-stream's id and the batch, as batch numbers start again with each checkpoint.  The destination itself is the sync's state, so
+stream's id and the batch, as batch numbers start again with each checkpoint.
+Every file is an arrival of its own, and a batch takes in all that have come
+since the last one: of rows that several of its files hold, only those of the
+first file are added, as if the files had been applied one after another.  The
+destination itself is the sync's state, so
 
-* identical rows arriving in different batches are added once;
+* identical rows arriving in different files are added once;
 * a batch replayed after a crash finds its folder already published and
   adds nothing;
 * a restart resumes from the checkpoint with the next unprocessed files.
@@ -13,17 +17,23 @@ stream's id and the batch, as batch numbers start again with each checkpoint.  T
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..operators.delta import key_delta
-from ..plans.digests import indexed_delta, target_digests
+from ..operators.delta import FP, key_delta
+from ..plans.digests import keyed_delta, target_digests
 from ..sources import store
 from ..sources.ledger import Ledger
 from ..spec import TableSpec
 
 BATCH_PREFIX = "stream-"
 
+#: When a row's file came, and its path, in the order in which a file stream takes files.
+ARRIVAL = "_arrival"
+
 
 def batch_name(spark: SparkSession, checkpoint: str, batch_id: int) -> str:
     """A name that only this batch of this stream has; the checkpoint keeps the stream's id."""
@@ -31,6 +41,16 @@ def batch_name(spark: SparkSession, checkpoint: str, batch_id: int) -> str:
     return f"{BATCH_PREFIX}{kept['id']}-{batch_id:012d}"
 
 
+def first_arrivals(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows without those whose key an earlier arrival among them holds.
+
+    Rows of one arrival that share a key all stay, and so do rows with a null in the key.
+    """
+    repeated = (rows.groupBy(*key).agg(F.min(ARRIVAL).alias("_first"), F.max(ARRIVAL).alias("_last"))
+                .where("_first < _last").drop("_last"))
+    return rows.join(repeated, list(key), "left").where(F.col("_first").isNull() | (F.col(ARRIVAL) == F.col("_first"))).drop("_first")
+
+
 def _apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, name: str, spec: TableSpec,
                  target_path: str, by_key: bool, ledger: Ledger | None) -> None:
     if store.exists(spark, store.load_path(target_path, name)):
@@ -40,10 +60,14 @@ def _apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, name: str
     try:
         if by_key:
             dst = store.read_table(spark, target_path, spec.schema)
-            new = key_delta(batch, dst, spec.key, spec.delta_columns)
+            new, key, kept = key_delta(batch, dst, spec.key, [ARRIVAL, *spec.delta_columns]), spec.key, spec.delta_columns
         else:
-            new = indexed_delta(batch, target_digests(spark, target_path, spec), spec)
-        rows = store.append(new, target_path, name)
+            new, key, kept = keyed_delta(batch, target_digests(spark, target_path, spec), spec, [ARRIVAL]), [FP], spec.content_columns
+        new.persist()  # read twice
+        try:
+            rows = store.append(first_arrivals(new, key).select(*kept), target_path, name)
+        finally:
+            new.unpersist()
     except Exception as exc:
         if ledger:
             ledger.finish(attempt, 0, False, f"{type(exc).__name__}: {exc}")
@@ -59,7 +83,8 @@ def stream_sync(spark: SparkSession, source_dir: str, spec: TableSpec, target_pa
 
     ``by_key`` appends rows whose key the destination lacks instead of rows
     whose content it lacks.  With ``available_now`` the query processes what
-    has arrived and stops; otherwise it keeps running.
+    has arrived and stops; otherwise it keeps running.  ``max_files_per_trigger``
+    makes batches smaller but does not change what is appended.
     """
     if by_key and not spec.key:
         raise ValueError(f"table {spec.name} has no declared key")
@@ -69,7 +94,8 @@ def stream_sync(spark: SparkSession, source_dir: str, spec: TableSpec, target_pa
     reader = spark.readStream.schema(spec.schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(source_dir)
+    stream = reader.parquet(source_dir).select(
+        "*", F.struct("_metadata.file_modification_time", "_metadata.file_path").alias(ARRIVAL))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         name = batch_name(spark, checkpoint, batch_id)
