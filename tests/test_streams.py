@@ -13,7 +13,7 @@ from syncwright.streaming import sync
 FILES = [[(1, "a"), (2, "b"), (2, "b"), (None, "n")], [(2, "b"), (3, "c"), (None, "n")], [(3, "c"), (3, "d"), (4, "e"), (4, "e")]]
 
 
-@pytest.mark.parametrize("by_key", [False])
+@pytest.mark.parametrize("by_key", [False, True])
 def test_a_batch_of_many_files_adds_what_one_file_at_a_time_adds(spark, tmp_path, by_key):
     source = tmp_path / "arrivals"
     for rows in FILES:
