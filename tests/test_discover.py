@@ -1,5 +1,6 @@
 """Undeclared keys, links and renamed columns against searches over all values in plain Python."""
 
+import time
 from collections import Counter
 from fractions import Fraction
 from itertools import combinations
@@ -60,6 +61,21 @@ def test_keys_of_odd_values(spark, first_rows, monkeypatch):
     assert keys([], "k int, s string") == set()
 
 
+def test_a_key_search_leaves_no_shuffle_files(spark):
+    def held():
+        files = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        return {name for i in range(files.size()) if (name := files.apply(i).getName()).startswith("shuffle_")}
+
+    before = held()
+    rows = spark.range(2000).selectExpr("id DIV 50 AS a", "id % 50 AS b", "id AS c")
+    found = discover.key_candidates(spark, {"t": rows}).collect()
+    assert {tuple(r["key_columns"]) for r in found} == {("a", "b"), ("c",)}
+    end = time.monotonic() + 10
+    while held() - before and time.monotonic() < end:
+        time.sleep(0.2)
+    assert not held() - before
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_links_equal_a_comparison_of_all_values(spark, data_root, folder):
     ws = Workspace(spark, f"{data_root}/{folder}")
