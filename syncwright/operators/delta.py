@@ -119,7 +119,9 @@ def key_delta(src: DataFrame, dst: DataFrame, key: Sequence[str],
     """Source rows whose key appears in no destination row.
 
     Rows whose key exists but whose values changed are not returned; a null
-    key never matches, so such a row is always new.
+    key never matches, so such a row is always new.  Keys compress so well that
+    Spark takes millions of them for a small table; the sorted join keeps them
+    from being broadcast.
     """
     key = list(key)
     if not key:
@@ -129,7 +131,7 @@ def key_delta(src: DataFrame, dst: DataFrame, key: Sequence[str],
         cond = F.col(k).isNotNull() if cond is None else cond & F.col(k).isNotNull()
     keys = dst.select(*key).where(cond).distinct()
     out = src if columns is None else src.select(*columns)
-    return out.join(keys, key, "left_anti")
+    return out.join(keys.hint("merge"), key, "left_anti")
 
 
 def key_scan(dst: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -45,10 +45,11 @@ def first_arrivals(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows without those whose key an earlier arrival among them holds.
 
     Rows of one arrival that share a key all stay, and so do rows with a null in the key.
+    As many keys may be repeated as there are rows, so they are not broadcast.
     """
     repeated = (rows.groupBy(*key).agg(F.min(ARRIVAL).alias("_first"), F.max(ARRIVAL).alias("_last"))
                 .where("_first < _last").drop("_last"))
-    return rows.join(repeated, list(key), "left").where(F.col("_first").isNull() | (F.col(ARRIVAL) == F.col("_first"))).drop("_first")
+    return rows.join(repeated.hint("merge"), list(key), "left").where(F.col("_first").isNull() | (F.col(ARRIVAL) == F.col("_first"))).drop("_first")
 
 
 def _apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, name: str, spec: TableSpec,

@@ -77,6 +77,11 @@ def test_key_delta_and_scan(spark, root):
     assert sorted(r["member_id"] for r in jobs.key_scan(spark, root).collect()) == sorted(dkeys)
 
 
+def test_destination_keys_are_not_broadcast(spark, root):
+    plan = jobs.key_delta(spark, root)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def _stale_model(root):
     kinds = MEMBER_KINDS
     src = {r["member_id"]: r for r in load(os.path.join(root, "member_src.parquet"))}

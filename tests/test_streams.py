@@ -32,3 +32,11 @@ def test_a_batch_of_many_files_adds_what_one_file_at_a_time_adds(spark, tmp_path
     assert found[0] == found[1]
     nulls = 2 if by_key else 1
     assert found[1] == Counter({(1, "a"): 1, (2, "b"): 2, (3, "c"): 1, (4, "e"): 2, (None, "n"): nulls} | ({} if by_key else {(3, "d"): 1}))
+
+
+def test_repeated_keys_are_not_broadcast(spark, tmp_path):
+    rows = spark.createDataFrame([(1, 1), (1, 2), (2, 2), (None, 2)], f"member_id long, {sync.ARRIVAL} int")
+    rows.write.parquet(str(tmp_path / "rows"))
+    first = sync.first_arrivals(spark.read.parquet(str(tmp_path / "rows")), ["member_id"])
+    assert "Broadcast" not in first._jdf.queryExecution().executedPlan().toString()
+    assert Counter(map(tuple, first.collect())) == Counter([(1, 1), (2, 2), (None, 2)])
